@@ -69,19 +69,30 @@ class HousingSurvey:
         return decode_labels(link_persons(units, self.person), CODEBOOKS).select(*LINKED_COLUMNS)
 
     def weighted(self, by: Sequence[str] = (), decode_by: bool = True,
-                 units: DataFrame | None = None) -> DataFrame:
+                 units: DataFrame | None = None, person: DataFrame | None = None) -> DataFrame:
         """Clean unit rows weighted by their persons, split by person columns ``by``.
 
         Equivalent, for sums, counts and extremes, to the clean table
         grouped the same way. ``by`` columns (GENDER_P, RACE_P, or derived
         person columns) are decoded after summarising, on far fewer rows.
         """
-        summary = person_summary(self.person, by=by, measures=PERSON_MEASURES,
-                                 counted=("GENDER_P", "RACE_P"))
+        summary = person_summary(self.person if person is None else person, by=by,
+                                 measures=PERSON_MEASURES, counted=("GENDER_P", "RACE_P"))
         if decode_by:
             summary = decode_labels(summary, {c: CODEBOOKS[c] for c in by if c in CODEBOOKS})
         return weight_units(self.clean_units if units is None else units, summary, UNIT_MEASURES)
 
+    @cached_property
+    def units_with_persons(self) -> DataFrame:
+        """Clean unit rows of units that have at least one person."""
+        keys = self.person.select("CONTROL").distinct()
+        return self.clean_units.join(keys, "CONTROL", "left_semi")
+
+    @cached_property
+    def households(self) -> DataFrame:
+        """One clean unit row per linked household (copies collapsed)."""
+        return self.units_with_persons.dropDuplicates(["CONTROL"])
+
     def weighted_linked(self) -> DataFrame:
         """Uncleaned linked unit rows weighted by their persons (codes kept)."""
         summary = person_summary(self.person, measures=PERSON_MEASURES, counted=("GENDER_P", "RACE_P"))
