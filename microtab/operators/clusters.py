@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 def scaled_features(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
     """``df`` with ``__z_<feature>`` columns and the (mean, stddev) used per feature."""
-    logs = {f"__log_{c}": F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in features}
+    # greatest() skips nulls, so a missing value must stay null explicitly
+    # rather than count as zero in the mean and deviation.
+    logs = {f"__log_{c}": F.when(F.col(c).isNotNull(), F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))
+            for c in features}
     logged = df.withColumns(logs)
     stats_row = logged.agg(*[x for c in features for x in
                              (F.avg(f"__log_{c}").alias(f"m_{c}"), F.stddev_samp(f"__log_{c}").alias(f"s_{c}"))]

@@ -90,8 +90,16 @@ class HousingSurvey:
 
     @cached_property
     def households(self) -> DataFrame:
-        """One clean unit row per linked household (copies collapsed)."""
-        return self.units_with_persons.dropDuplicates(["CONTROL"])
+        """One clean unit row per linked household (copies collapsed).
+
+        Of several copies of a unit the greatest row is kept, so every
+        evaluation of the plan picks the same one; the choice is a partial
+        aggregation, combined map-side before the shuffle.
+        """
+        units = self.units_with_persons
+        others = [c for c in units.columns if c != "CONTROL"]
+        best = units.groupBy("CONTROL").agg(F.max(F.struct(*others)).alias("__row"))
+        return best.select("CONTROL", *[F.col(f"__row.{c}").alias(c) for c in others]).select(*units.columns)
 
     def weighted_linked(self) -> DataFrame:
         """Uncleaned linked unit rows weighted by their persons (codes kept)."""

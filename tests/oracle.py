@@ -76,3 +76,17 @@ def assert_matches_sql(df, sql: str, folder: str, rel: float = 1e-9, ordered: bo
     for g, e in zip(got, exp):
         assert _close(g, e, rel), f"\n spark:  {g}\n duckdb: {e}"
     return len(got)
+
+
+def normalised_rows(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def assert_same_rows(left, right, rel: float = 1e-9) -> int:
+    """Assert that two DataFrames hold the same rows as multisets."""
+    assert [c.lower() for c in left.columns] == [c.lower() for c in right.columns], (left.columns, right.columns)
+    a, b = normalised_rows(left.collect()), normalised_rows(right.collect())
+    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
+    for x, y in zip(a, b):
+        assert _close(x, y, rel), f"\n left:  {x}\n right: {y}"
+    return len(a)
