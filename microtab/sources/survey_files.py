@@ -58,8 +58,8 @@ def file_kind(file_name: Column) -> Column:
 
 
 def collection_week(file_name: Column) -> Column:
-    """The number after ``_w`` in the file name."""
-    return F.regexp_extract(file_name, r"_w([0-9]+)", 1).cast("bigint")
+    """The number after ``_w`` in the file name; null when the name has none."""
+    return F.nullif(F.regexp_extract(file_name, r"_w([0-9]+)", 1), F.lit("")).cast("bigint")
 
 
 def split_fields(line: Column) -> Column:
