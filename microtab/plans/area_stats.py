@@ -251,6 +251,22 @@ FROM shares WHERE dimension = 'gender' GROUP BY BORO
 """)
 
 
+def race_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Borough by race matrix of shares, one column per observed label.
+
+    Unmapped race codes keep their decimal text and get a column of their
+    own; columns follow ascending label order.
+    """
+    shares = share_table(HousingSurvey(spark, folder)).where(F.col("dimension") == "race")
+    return dist.crosstab(shares, "BORO")
+
+
+RACE_CROSSTAB_SQL = with_shares("""
+SELECT * FROM (PIVOT (SELECT BORO, category, share FROM shares WHERE dimension = 'race')
+               ON category USING max(share) GROUP BY BORO)
+""")
+
+
 def sort_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Borough-category counts ordered by label (binary string order)."""
     counts = category_count_table(HousingSurvey(spark, folder))

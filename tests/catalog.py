@@ -63,6 +63,7 @@ CATALOG = [
     ("profile_json_sink", profiles.profile_json_sink, profiles.PROFILE_JSON_SINK_SQL),
     ("profile_lookup", profiles.profile_lookup, profiles.PROFILE_LOOKUP_SQL),
     ("quarantine_bad_lines", ingest.quarantine_bad_lines, ingest.QUARANTINE_BAD_LINES_SQL),
+    ("race_crosstab", area_stats.race_crosstab, area_stats.RACE_CROSSTAB_SQL),
     ("recode_indicator", linking.recode_indicator, linking.RECODE_INDICATOR_SQL),
     ("redelivered_file_check", ingest.redelivered_file_check, ingest.REDELIVERED_FILE_CHECK_SQL),
     ("rent_by_income_band", area_stats.rent_by_income_band, area_stats.RENT_BY_INCOME_BAND_SQL),
