@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from microtab.session import checkpoint_root
+
 
 def scaled_features(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
     """``df`` with ``__z_<feature>`` columns and the (mean, stddev) used per feature."""
@@ -49,20 +51,22 @@ def household_types(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     complete = F.lit(True)
     for c in features:
         complete = complete & F.col(c).isNotNull()
-    scaled, _ = scaled_features(df, features)
+    # The input is read by the scaling pass, every k-means round and the
+    # final assignment: written once below the shared checkpoint folder,
+    # it is computed once and a lost executor re-reads it instead of
+    # recomputing its whole lineage.
+    checkpoint_root(df.sparkSession)
+    scaled, _ = scaled_features(df.checkpoint(eager=True), features)
     zcols = [f"__z_{c}" for c in features]
     assembler = VectorAssembler(inputCols=zcols, outputCol="__vector")
-    points = assembler.transform(scaled.where(complete)).persist()
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__vector",
-                       predictionCol="cluster").fit(points)
-    finally:
-        points.unpersist()
+    points = assembler.transform(scaled.where(complete))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__vector",
+                   predictionCol="cluster").fit(points)
     centres = model.clusterCenters()
     # k small vectors: the fitted model itself, not data.
     centre_map = F.create_map(*[x for i, ctr in enumerate(centres)
                                 for x in (F.lit(i), F.array(*[F.lit(float(v)) for v in ctr]))])
-    predicted = model.transform(assembler.transform(scaled.where(complete)))
+    predicted = model.transform(points)
     centre = F.element_at(centre_map, F.col("cluster"))
     dist = F.sqrt(F.aggregate(F.zip_with(vector_to_array(F.col("__vector")), centre,
                                          lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
