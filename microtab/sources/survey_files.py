@@ -63,9 +63,14 @@ def collection_week(file_name: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line: commas inside double quotes do not split; quotes are removed."""
+    """Fields of a CSV line: commas inside double quotes do not split; quotes are removed.
+
+    Most lines hold no quote at all; those take a plain split, and only
+    quoted lines run the regular expression.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.regexp_replace(f, '"', ""))
+    quoted = F.transform(raw, lambda f: F.regexp_replace(f, '"', ""))
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
 def is_missing(field: Column) -> Column:
