@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from microtab.operators.clusters import household_types
-from microtab.plans.households import CLUSTER_COUNT, CLUSTER_FEATURES, household_clusters
+from microtab.plans.households import CLUSTER_COUNT, CLUSTER_FEATURES, clustered_households, household_clusters
 from microtab.plans.sql_common import with_clean
 from oracle import duckdb_rows
 
@@ -64,3 +64,19 @@ def test_types_separate_made_up_groups(spark):
     high = {got[100 + i] for i in range(20)}
     assert len(low) == 1 and len(high) == 1 and low != high
     assert sorted(r.households for r in centres.collect()) == [20, 20]
+
+
+def test_centres_summarise_the_assignment(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assigned, centres = clustered_households(spark, path)
+    rows = assigned.collect()
+    summary = {r.cluster: r for r in centres.collect()}
+    members = {}
+    for r in rows:
+        if r.cluster is not None:
+            members.setdefault(r.cluster, []).append(r)
+    assert set(summary) == set(members)
+    for j, group in members.items():
+        assert summary[j].households == len(group)
+        for c in CLUSTER_FEATURES:
+            assert summary[j][f"mean_{c}"] == pytest.approx(np.mean([float(r[c]) for r in group]), rel=1e-9)
