@@ -18,6 +18,7 @@ from microtab.plans.sql_common import (
     BORO_LABEL_SQL, GENDER_LABEL_SQL, LINKED_CTE, RACE_LABEL_SQL, with_clean,
 )
 from microtab.plans.survey import HousingSurvey
+from microtab.session import fresh_folder
 from microtab.sources.tables import read_allunits, read_occupied, read_person
 
 # ---------------------------------------------------------------------------
@@ -107,13 +108,27 @@ CLEAN_ANALYSIS_TABLE_SQL = with_clean("SELECT * FROM clean")
 def write_clean_table(spark: SparkSession, folder: str, target: str) -> str:
     """Write the clean table as Parquet for reuse by later statistics.
 
-    Partitioned files are replaced as a whole; readers of ``target`` get the
-    linked, cleaned and decoded person rows.
+    The folder is replaced as a whole, so a rerun after a failure leaves no
+    partial or doubled rows; readers of ``target`` get the linked, cleaned
+    and decoded person rows.
     """
     clean_analysis_table(spark, folder).write.mode("overwrite").parquet(target)
     return target
 
 
+def clean_table_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table written once below the checkpoint root and read back.
+
+    Later statistics can start from the written table instead of the joins;
+    reading it back also cuts the plan's lineage.
+    """
+    target = write_clean_table(spark, folder, fresh_folder(spark, "clean-table"))
+    return spark.read.parquet(target).select(*LINKED_COLUMNS)
+
+
+CLEAN_TABLE_SINK_SQL = CLEAN_ANALYSIS_TABLE_SQL
+
+
 # ---------------------------------------------------------------------------
 # Audits of the joins and the cleaning
 

@@ -23,6 +23,7 @@ CATALOG = [
     ("choropleth_layers_job", maps.choropleth_layers_job, maps.CHOROPLETH_LAYERS_JOB_SQL),
     ("choropleth_table", maps.choropleth_table, maps.CHOROPLETH_TABLE_SQL),
     ("clean_analysis_table", linking.clean_analysis_table, linking.CLEAN_ANALYSIS_TABLE_SQL),
+    ("clean_table_sink", linking.clean_table_sink, linking.CLEAN_TABLE_SINK_SQL),
     ("cleaning_audit", linking.cleaning_audit, linking.CLEANING_AUDIT_SQL),
     ("column_profile", linking.column_profile, linking.COLUMN_PROFILE_SQL),
     ("csv_scan", ingest.csv_scan, ingest.CSV_SCAN_SQL),
