@@ -19,7 +19,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="microtab-tests", shuffle_partitions=8,
+    session = build_session("local[8]", app_name="microtab-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "6g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="microtab-test-ckpt-"))
