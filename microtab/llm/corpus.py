@@ -40,6 +40,11 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.col(text))
 
 
+def with_row_name(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs`` with ``row``, a 64-bit name; rows that agree in both columns share it."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
