@@ -7,11 +7,15 @@ values, so if the signature is split into chunks, one chunk has at most
 that many values of a chunk is a key, and classes that share a key are
 candidates; no pair within the distance threshold escapes.
 
-Pairs of a bucket are never all emitted. First each class meets the smallest
-of its bucket only, and links that hold on the full sets form components.
-Then the classes outside the largest component of a bucket meet those that
-they are not yet connected with. Whatever pair is left out is connected
-already, so the components are those of the full graph.
+Pairs of a bucket are never all emitted. Shingles that a class has to itself
+count against every link it could have, so they bound its similarity to any
+other class exactly and cheaply. First each class meets one of its bucket
+only, the one with the smallest part of such shingles, which in a group of edited
+copies is the one nearest to their origin. Links that hold on the full sets
+form components. Then the classes outside the largest component of a bucket
+meet those that they are not yet connected with, if the bound allows a link.
+Whatever pair is left out is connected already or not similar, so the
+components are those of the full graph.
 """
 
 from __future__ import annotations
@@ -31,12 +35,11 @@ from microtab.llm.text_arrays import LOWER, Stretches, Words, mix, slices, windo
 SHINGLE = 5
 #: Two sets are linked if 100 times the intersection is at least so many times the union.
 SIMILARITY = 75
+#: Signatures that differ in fewer than CHUNKS * (ERRORS + 1) values are sure to share a key.
 CHUNKS = 12
 CHUNK_VALUES = 3
 ERRORS = 1
 VALUES = CHUNKS * CHUNK_VALUES
-#: The largest signature distance that the chunks are sure to catch.
-DISTANCE = CHUNKS * (ERRORS + 1) - 1
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
@@ -104,8 +107,10 @@ def _keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
+def _may_link(a: str, b: str) -> Column:
+    """Whether two classes could be similar enough, by the sizes of their sets and how much of them other classes share."""
+    common = F.least(f"{a}.n_shared", f"{b}.n_shared")
+    return common * 100 >= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - common) * SIMILARITY
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -133,30 +138,36 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
         .agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("first")).select(*same_set, "first.*"), "classes")
     keyed = classes.select("doc_id", "n_shingles", F.explode(_keys(F.col("signature"))).alias("key"))
-    hubs = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc_id", "n_shingles")).alias("hub")).where("size > 1")
-    buckets = save_table(keyed.join(hubs, "key").select("key", "doc_id", "n_shingles", "hub"), "buckets")
-    involved = buckets.select("doc_id").distinct()
+    several = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
+    met = save_table(keyed.join(several, "key"), "buckets")
+    involved = classes.join(met.select("doc_id").distinct(), "doc_id").select("doc_id", "text_hash")
     sets = save_table(
-        docs.withColumn("text_hash", F.xxhash64("text"))
-        .join(classes.join(involved, "doc_id").select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
+        docs.withColumn("text_hash", F.xxhash64("text")).join(involved, ["doc_id", "text_hash"], "left_semi")
         .select("doc_id", "text").dropDuplicates(["doc_id"]).select("doc_id", full_set("text").alias("shingles")), "shingle-sets")
-
-    first = buckets.where(F.col("doc_id") != F.col("hub.doc_id")).where(_similar_sizes("n_shingles", "hub.n_shingles"))
-    links = save_table(_confirmed(first.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "hub-links")
+    alone = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    buckets = save_table(
+        met.join(alone, "doc_id", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+        .where(F.col("n_shared") * 100 >= F.col("n_shingles") * SIMILARITY), "linkable")
+    member = F.struct("doc_id", "n_shingles", "n_shared")
+    hubs = buckets.groupBy("key").agg(F.max_by(member, F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))).alias("hub"))
+    first = buckets.alias("own").join(hubs.select(F.col("key").alias("hub_key"), "hub"), F.col("key") == F.col("hub_key"))
+    first = first.where(F.col("own.doc_id") != F.col("hub.doc_id")).where(_may_link("own", "hub"))
+    links = save_table(_confirmed(first.select(F.col("own.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "hub-links")
     groups = connected_components(links)
 
-    signed = classes.select("doc_id", "signature")
     placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        "key", "doc_id", "n_shingles", "n_shared", F.coalesce("component", "doc_id").alias("component"))
     largest = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    open_rows = save_table(placed.join(largest.drop("components"), "key").join(signed, "doc_id"), "open-buckets")
+    open_rows = save_table(placed.join(largest.drop("components"), "key"), "open-buckets")
     a, b = open_rows.where("component <> largest").alias("a"), open_rows.alias("b")
-    distance = F.size(F.filter(F.zip_with("a.signature", "b.signature", lambda x, y: x != y), lambda differs: differs))
     rest = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
                & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id")))
-               & _similar_sizes("a.n_shingles", "b.n_shingles") & (distance <= DISTANCE))
+               & _may_link("a", "b"))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     )
     more = save_table(_confirmed(rest, sets), "other-links")
