@@ -123,6 +123,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * SIMILARITY).select("a", "b")
 
 
+def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold several components, each with its own and with the bucket's largest."""
+    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", "n_shingles", "n_shared", F.coalesce("component", "doc_id").alias("component"))
+    largest = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
+    return save_table(placed.join(largest.drop("components"), "key"), "open-buckets")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Return doc_id, text_hash, n_shingles and component_id for each row of ``docs``.
 
@@ -158,16 +167,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = save_table(_confirmed(first.select(F.col("own.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "hub-links")
     groups = connected_components(links)
 
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n_shingles", "n_shared", F.coalesce("component", "doc_id").alias("component"))
-    largest = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
-        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    open_rows = save_table(placed.join(largest.drop("components"), "key"), "open-buckets")
+    # Rows outside their bucket's largest component meet the best of their own kind before they meet all others.
+    open_rows = _unsettled(buckets, groups)
+    strays = open_rows.where("component <> largest").groupBy("key").agg(
+        F.max_by(F.struct("doc_id", "n_shingles", "n_shared", "component"), F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))).alias("hub"))
+    second = open_rows.alias("own").join(strays.select(F.col("key").alias("hub_key"), "hub"), F.col("key") == F.col("hub_key"))
+    second = second.where(F.col("own.component") != F.col("hub.component")).where(_may_link("own", "hub"))
+    links = links.unionAll(save_table(_confirmed(second.select(F.col("own.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "stray-links"))
+    groups = connected_components(links)
+
+    # Two rows may share many keys; only the smallest of them brings the pair.
+    open_rows = _unsettled(buckets, groups).join(classes.select("doc_id", _keys(F.col("signature")).alias("keys")), "doc_id")
     a, b = open_rows.where("component <> largest").alias("a"), open_rows.alias("b")
     rest = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-               & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id")))
-               & _may_link("a", "b"))
+               & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))) & _may_link("a", "b")
+               & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     )
     more = save_table(_confirmed(rest, sets), "other-links")
