@@ -20,9 +20,9 @@ def survey_line_source(folder: str) -> str:
     """Stream source pattern for the ``survey_lines`` table of ``folder``.
 
     A pattern rather than a plain path, so that the table may be a single
-    Parquet file or a folder of part files.
+    Parquet file or a folder of part files. It matches this one name only.
     """
-    return f"{folder.rstrip('/')}/survey_lines.parquet*"
+    return f"{folder.rstrip('/')}/survey_lines.parque[t]"
 
 
 def run_stream(spark: SparkSession, folder: str, outputs: tuple[str, ...], name: str) -> SurveyStream:

@@ -40,13 +40,14 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 # One separating comma and the field after it: a run of characters other
 # than comma and quote, then any number of quoted sections each followed by
 # such a run (a quoted section may run to the end of the line). Applied to
-# the line with a comma in front, it yields every field. The loop repeats
-# once per quoted section, not per character, so long garbage lines do not
-# deepen the regex engine's backtracking stack.
-FIELD_PATTERN = r',([^,"]*(?:"[^"]*(?:"|$)[^,"]*)*)'
+# the line with a comma in front, it yields every field. The quantifiers are
+# possessive: they never give characters back, so a line with very many quoted
+# sections needs no more stack than a short one.
+FIELD_PATTERN = r',([^,"]*+(?:"[^"]*+(?:"|$)[^,"]*+)*+)'
 
 # A present value: optional minus and 1 to 18 digits, after removing commas.
-INTEGER_PATTERN = r"^-?[0-9]{1,18}$"
+# \z is the very end of the field; $ would let a line terminator follow.
+INTEGER_PATTERN = r"^-?[0-9]{1,18}\z"
 
 # Rejection reasons, in the order they are tested.
 REASONS = ("field_count", "missing_key", "bad_value")

@@ -54,7 +54,7 @@ ALLUNITS_STATE = ("CONTROL", "BORO") + VERSION_ORDER
 # Week 1 of the collection calendar ends 7 days after this instant (UTC);
 # week w ends 7 * w days after it. Lines landing 14 days or more after the
 # end of their week are late.
-WEEK_ZERO = "2023-01-02 00:00:00"
+WEEK_ZERO = 1672617600  # 2023-01-02 00:00 UTC, in seconds, so that the session's time zone has no say
 LATE_AFTER_DAYS = 14
 
 OUTPUTS = ("occupied", "allunits", "person", "quarantine", "arrivals", "profiles")
@@ -64,7 +64,7 @@ MERGED = ("deliveries", "occupied", "allunits", "arrivals", "profiles")
 
 def week_end(week):
     """End of collection week ``week`` as a timestamp column."""
-    return F.timestamp_seconds(F.unix_timestamp(F.lit(WEEK_ZERO)) + week * F.lit(7 * 86400))
+    return F.timestamp_seconds(F.lit(WEEK_ZERO) + week * F.lit(7 * 86400))
 
 
 def merge_deliveries(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -217,7 +217,8 @@ class SurveyStream:
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start the stream; by default process what has landed and stop."""
-        reader = self.spark.readStream.schema(SURVEY_LINE_SCHEMA)
+        # A file moved into the folder keeps its old time, so no age may hide it.
+        reader = self.spark.readStream.schema(SURVEY_LINE_SCHEMA).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", str(self.files_per_batch))
         writer = (reader.parquet(self.source).writeStream

@@ -80,3 +80,19 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     assert_matches_sql(stream.current("occupied"), streams.STREAM_OCCUPIED_UPSERT_SQL, folder)
     assert_matches_sql(stream.current("arrivals").select("kind", "week", "lines", "late_lines"),
                        streams.STREAM_ARRIVAL_COUNTS_SQL, folder)
+
+
+def test_stream_counts_files_dated_long_before_others(spark, tmp_path):
+    folder = folder_path(SMALL)
+    lines = spark.read.parquet(f"{folder}/survey_lines.parquet")
+    middle = lines.agg(F.avg("line_id")).first()[0]
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    for part, rows in enumerate((lines.where(F.col("line_id") < middle), lines.where(F.col("line_id") >= middle))):
+        rows.coalesce(1).write.parquet(str(landing / f"part-{part}"))
+        if part:
+            for file in (landing / f"part-{part}").glob("*.parquet"):
+                os.utime(file, (1_600_000_000, 1_600_000_000))
+        stream = SurveyStream(spark, f"{landing}/*", work, ("arrivals",))
+        stream.run_available()
+    counts = stream.current("arrivals").select("kind", "week", "lines", "late_lines")
+    assert_matches_sql(counts, streams.STREAM_ARRIVAL_COUNTS_SQL, folder)
