@@ -12,8 +12,8 @@ count against every link it could have, so they bound its similarity to any
 other class exactly and cheaply. First each class meets one of its bucket
 only, the one with the smallest part of such shingles, which in a group of edited
 copies is the one nearest to their origin. Links that hold on the full sets
-form components. Then the classes outside the largest component of a bucket
-meet those that they are not yet connected with, if the bound allows a link.
+form components. Of the classes that are not yet connected, those meet that
+share a rare shingle, or that have enough frequent ones for a link without it.
 Whatever pair is left out is connected already or not similar, so the
 components are those of the full graph.
 """
@@ -40,6 +40,8 @@ CHUNKS = 12
 CHUNK_VALUES = 3
 ERRORS = 1
 VALUES = CHUNKS * CHUNK_VALUES
+#: A shingle of at most so many open rows is a join key; commoner ones are only counted. Both ways together find every link.
+RARE = 50
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
@@ -132,6 +134,44 @@ def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return save_table(placed.join(largest.drop("components"), "key"), "open-buckets")
 
 
+def _open_pairs(open_rows: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of rows in different components that may still be linked, none that is left out.
+
+    What two sets have in common is either frequent shingles only, or there is
+    a rare one among it. In the first case both rows need enough frequent
+    shingles, which few rows that no hub has reached have; they meet in their
+    buckets. In the second case the rarest common shingle is among the first of
+    both rows, in order of frequency: behind it must come as many as a link
+    needs beside the frequent ones. A rare shingle brings few pairs.
+    """
+    rows = open_rows.select("doc_id", "component").distinct()
+    shingles = sets.join(rows, "doc_id").select("doc_id", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rare = F.col("n") <= RARE
+    ranked = save_table(
+        shingles.join(counts, "shingle").groupBy("doc_id", "component", "n_shingles")
+        .agg(F.count_if(~rare).alias("n_frequent"), F.sort_array(F.collect_list(F.when(rare, F.struct("n", "shingle")))).alias("rare"))
+        .withColumn("n_shared", F.col("n_frequent") + F.size("rare")).where(F.col("n_shared") * 100 >= F.col("n_shingles") * SIMILARITY), "ranked-shingles")
+
+    needed = F.greatest(F.ceil(F.col("n_shingles") * SIMILARITY / 100) - F.col("n_frequent"), F.lit(1))
+    first = ranked.select("doc_id", "component", "n_shingles", "n_shared", F.explode(F.slice("rare", F.lit(1), (F.size("rare") - needed + 1).cast("int"))).alias("at"))
+    first = first.select("doc_id", "component", "n_shingles", "n_shared", "at.shingle")
+    by_shingle = first.alias("a").join(
+        first.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") < F.col("b.doc_id"))
+        & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
+
+    # Two rows may share many keys; only the smallest of them brings the pair.
+    able = ranked.where(F.col("n_frequent") * 100 >= F.col("n_shingles") * SIMILARITY).select("doc_id", F.col("n_frequent").alias("n_shared"))
+    able = open_rows.drop("n_shared").join(able, "doc_id").join(classes.select("doc_id", _keys(F.col("signature")).alias("keys")), "doc_id")
+    a, b = able.where("component <> largest").alias("a"), able.alias("b")
+    by_bucket = a.join(
+        b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+        & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))) & _may_link("a", "b")
+        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")))
+    ids = F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
+    return by_shingle.select(*ids).unionAll(by_bucket.select(*ids)).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Return doc_id, text_hash, n_shingles and component_id for each row of ``docs``.
 
@@ -176,16 +216,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = links.unionAll(save_table(_confirmed(second.select(F.col("own.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "stray-links"))
     groups = connected_components(links)
 
-    # Two rows may share many keys; only the smallest of them brings the pair.
-    open_rows = _unsettled(buckets, groups).join(classes.select("doc_id", _keys(F.col("signature")).alias("keys")), "doc_id")
-    a, b = open_rows.where("component <> largest").alias("a"), open_rows.alias("b")
-    rest = (
-        a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-               & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))) & _may_link("a", "b")
-               & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")))
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    )
-    more = save_table(_confirmed(rest, sets), "other-links")
+    more = save_table(_confirmed(_open_pairs(_unsettled(buckets, groups), classes, sets), sets), "other-links")
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
     of_class = classes.select(*same_set, F.col("doc_id").alias("node")).join(groups, "node", "left").select(

@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import pytest
+
 from microtab.llm import near_duplicates as near
 from microtab.llm.components import connected_components
 
@@ -48,7 +50,9 @@ def test_matches_all_pairs_on_documents(spark, medium_dir):
     assert result(near.near_duplicate_report(spark, medium_dir)) == brute([tuple(r) for r in docs.collect()])
 
 
-def test_built_copies_of_every_similarity(spark):
+@pytest.mark.parametrize("rare", [2, near.RARE, 1000])
+def test_built_copies_of_every_similarity(spark, monkeypatch, rare):
+    monkeypatch.setattr(near, "RARE", rare)
     # Words and copies made up for the test: one chain of growing edits, one group of loose copies, odd texts.
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(500)]
@@ -63,6 +67,11 @@ def test_built_copies_of_every_similarity(spark):
         for _ in range(rng.randrange(5)):
             copy[rng.randrange(100)] = rng.choice(vocabulary)
         docs.append((i, " ".join(copy)))
+    for i in range(400, 520):  # so many edits that most copies are linked with few others, of cut or full length
+        copy = list(origin[:rng.choice([80, 90, 100])])
+        for _ in range(rng.randrange(2, 6)):
+            copy[rng.randrange(len(copy))] = rng.choice(vocabulary[:3])
+        docs.append((i, " ".join(copy)))
     docs += [(300, None), (301, ""), (302, " \t "), (303, "a b"), (304, "A\tb "), (305, "a"), (306, "x " * 5000), (307, "x " * 9)]
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
     assert result(near.near_duplicate_groups(df)) == brute(docs)
