@@ -1,8 +1,10 @@
-"""Household types: k-means over log-scaled, standardised cost and income.
+"""Household types: k-means over root-scaled, standardised cost and income.
 
 Rents, incomes and utilities have long upper tails, so each feature is
-taken as ``log1p`` of its non-negative part and standardised with its mean
-and standard deviation (one aggregation pass). Spark ML's k-means then
+taken as its square root and standardised with its mean and standard
+deviation (one aggregation pass). Unlike a logarithm, the root keeps
+households without income near those with little. Amounts below zero are
+codes for missing answers. Spark ML's k-means then
 iterates centres until they move less than ``tol`` (or ``max_iter``
 rounds), each round one distributed pass that sums points per centre on the
 executors and combines the ``k`` partial sums, so nothing grows with the
@@ -25,18 +27,20 @@ from microtab.session import checkpoint_root
 
 def scaled_features(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
     """``df`` with ``__z_<feature>`` columns and the (mean, stddev) used per feature."""
-    # greatest() skips nulls, so a missing value must stay null explicitly
-    # rather than count as zero in the mean and deviation.
-    logs = {f"__log_{c}": F.when(F.col(c).isNotNull(), F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))
-            for c in features}
-    logged = df.withColumns(logs)
-    stats_row = logged.agg(*[x for c in features for x in
-                             (F.avg(f"__log_{c}").alias(f"m_{c}"), F.stddev_samp(f"__log_{c}").alias(f"s_{c}"))]
+    roots = {f"__root_{c}": F.when(F.col(c) >= 0, F.sqrt(F.col(c).cast("double"))) for c in features}
+    rooted = df.withColumns(roots)
+    stats_row = rooted.agg(*[x for c in features for x in
+                             (F.avg(f"__root_{c}").alias(f"m_{c}"), F.stddev_samp(f"__root_{c}").alias(f"s_{c}"))]
                            ).first()
     stats = {c: (stats_row[f"m_{c}"] or 0.0, stats_row[f"s_{c}"] or 1.0) for c in features}
-    z = {f"__z_{c}": (F.col(f"__log_{c}") - F.lit(m)) / F.lit(s if s > 0 else 1.0)
+    z = {f"__z_{c}": (F.col(f"__root_{c}") - F.lit(m)) / F.lit(s if s > 0 else 1.0)
          for c, (m, s) in stats.items()}
-    return logged.withColumns(z).drop(*logs), stats
+    return rooted.withColumns(z).drop(*roots), stats
+
+
+def _type_summary(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
+    return (assigned.where(F.col("cluster").isNotNull()).groupBy("cluster")
+            .agg(F.count(F.lit(1)).alias("households"), *[F.avg(c).alias(f"mean_{c}") for c in features]))
 
 
 def household_types(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 7,
@@ -46,11 +50,12 @@ def household_types(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     Returns ``(assigned, centres)``: ``assigned`` is ``df`` plus ``cluster``
     (null when a feature is missing) and ``distance`` (to its centre, in
     standardised units); ``centres`` has one row per type with its size and
-    the mean of every feature in original units.
+    the mean of every feature in original units. Without a complete row there
+    are no types.
     """
     complete = F.lit(True)
     for c in features:
-        complete = complete & F.col(c).isNotNull()
+        complete = complete & F.coalesce(F.col(c) >= 0, F.lit(False))
     # The input is read by the scaling pass, every k-means round and the
     # final assignment: written once below the shared checkpoint folder,
     # it is computed once and a lost executor re-reads it instead of
@@ -60,6 +65,9 @@ def household_types(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     zcols = [f"__z_{c}" for c in features]
     assembler = VectorAssembler(inputCols=zcols, outputCol="__vector")
     points = assembler.transform(scaled.where(complete))
+    if points.isEmpty():
+        assigned = scaled.drop(*zcols).withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+        return assigned, _type_summary(assigned, features)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__vector",
                    predictionCol="cluster").fit(points)
     centres = model.clusterCenters()
@@ -74,7 +82,4 @@ def household_types(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
                 .unionByName(scaled.where(~complete).drop(*zcols)
                              .withColumn("cluster", F.lit(None).cast("int"))
                              .withColumn("distance", F.lit(None).cast("double"))))
-    summary = (assigned.where(F.col("cluster").isNotNull()).groupBy("cluster")
-               .agg(F.count(F.lit(1)).alias("households"),
-                    *[F.avg(c).alias(f"mean_{c}") for c in features]))
-    return assigned, summary
+    return assigned, _type_summary(assigned, features)

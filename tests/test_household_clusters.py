@@ -2,7 +2,7 @@
 
 k-means has no single right answer, so the check is the fixed point it
 stops at: recomputing each type's centre as the mean of its members (in the
-same log-scaled, standardised units) must leave every household closest to
+same root-scaled, standardised units) must leave every household closest to
 its own type's centre, at the reported distance.
 """
 
@@ -20,10 +20,10 @@ from oracle import duckdb_rows
 
 
 def standardised(values: np.ndarray) -> np.ndarray:
-    logs = np.log1p(np.maximum(values, 0.0))
-    mean = np.nanmean(logs, axis=0)
-    std = np.nanstd(logs, axis=0, ddof=1)
-    return (logs - mean) / np.where(std > 0, std, 1.0)
+    roots = np.sqrt(values)
+    mean = np.nanmean(roots, axis=0)
+    std = np.nanstd(roots, axis=0, ddof=1)
+    return (roots - mean) / np.where(std > 0, std, 1.0)
 
 
 @pytest.mark.parametrize("folder", ("sf0.001", "odd"))
@@ -33,7 +33,7 @@ def test_households_sit_at_their_nearest_centre(spark, folder):
     _, keys = duckdb_rows(with_clean("SELECT DISTINCT CONTROL FROM clean"), path)
     assert sorted(r.CONTROL for r in rows) == sorted(k for (k,) in keys)
 
-    features = np.array([[np.nan if r[c] is None else float(r[c]) for c in CLUSTER_FEATURES] for r in rows])
+    features = np.array([[np.nan if r[c] is None or r[c] < 0 else float(r[c]) for c in CLUSTER_FEATURES] for r in rows])
     z = standardised(features)
     complete = ~np.isnan(features).any(axis=1)
     clusters = np.array([-1 if r.cluster is None else r.cluster for r in rows])
@@ -66,6 +66,19 @@ def test_types_separate_made_up_groups(spark):
     assert sorted(r.households for r in centres.collect()) == [20, 20]
 
 
+def test_invalid_codes_form_no_type(spark, medium_dir):
+    assigned, centres = clustered_households(spark, medium_dir)
+    rows = [r for r in assigned.collect() if r.cluster is not None]
+    assert rows and min(r[c] for r in rows for c in CLUSTER_FEATURES) >= 0
+    assert min(r.households for r in centres.collect()) > len(rows) / 50
+
+
+def test_no_households(spark):
+    nothing = spark.createDataFrame([], "CONTROL long, RENT_AMOUNT long, HHINC_REC1 long, UTILCOSTS_SUMMER long, UTILCOSTS_WINTER long")
+    assigned, centres = household_types(nothing, CLUSTER_FEATURES)
+    assert assigned.count() == 0 and centres.count() == 0
+
+
 def test_centres_summarise_the_assignment(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assigned, centres = clustered_households(spark, path)
