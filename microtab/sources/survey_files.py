@@ -89,11 +89,14 @@ def deliveries(lines: DataFrame) -> DataFrame:
     ``delivery_rank`` is 1 for the first delivery of a file name. The
     aggregation combines map-side, so even a very large delivery collapses
     to one row per task before the shuffle; the window then ranks the few
-    deliveries of each file name.
+    deliveries of each file name. Headers are read from first lines alone, as
+    an aggregate of text sorts its rows.
     """
-    per_delivery = lines.groupBy("file_name", "received_at").agg(
-        F.min("line_id").alias("first_line_id"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"))
+    headers = (lines.where(F.col("line_no") == 1).groupBy(F.col("file_name").alias("__file"), F.col("received_at").alias("__at"))
+               .agg(F.max("line").alias("header")))
+    same = F.col("file_name").eqNullSafe(F.col("__file")) & F.col("received_at").eqNullSafe(F.col("__at"))
+    per_delivery = (lines.groupBy("file_name", "received_at").agg(F.min("line_id").alias("first_line_id"))
+                    .join(headers, same, "left").drop("__file", "__at"))
     rank = F.row_number().over(Window.partitionBy("file_name").orderBy("first_line_id"))
     return per_delivery.withColumn("delivery_rank", rank)
 
