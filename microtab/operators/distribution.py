@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from microtab.session import keep_small
+
 
 def category_counts(df: DataFrame, group: str, dimensions: Mapping[str, str],
                     weight: str | None = None) -> DataFrame:
@@ -22,8 +24,8 @@ def category_counts(df: DataFrame, group: str, dimensions: Mapping[str, str],
     columns = [dimensions[n] for n in names]
     w = F.col(weight) if weight else F.lit(1)
     sets = [[group, c] for c in columns]
-    grouped = (df.groupingSets(sets, group, *columns)
-               .agg(F.sum(w).alias("count"), F.grouping_id().alias("__gid")))
+    grouped = keep_small(df.groupingSets(sets, group, *columns)
+                         .agg(F.sum(w).alias("count"), F.grouping_id().alias("__gid")))
     parts = None
     n = len(columns)
     for i, (name, column) in enumerate(zip(names, columns)):

@@ -54,8 +54,14 @@ def link_units(occupied: DataFrame, allunits: DataFrame) -> DataFrame:
 
 
 def link_persons(units: DataFrame, person: DataFrame) -> DataFrame:
-    """Linked units joined to their persons: the person grain of every statistic."""
-    return link(units, person, "CONTROL")
+    """Linked units joined to their persons: the person grain of every statistic.
+
+    The key is compared as text. The units are already partitioned by the key
+    itself, and Spark splits a heavy key only in joins that shuffle both sides,
+    so this lets the persons of one very large unit spread over many tasks.
+    """
+    key = F.col("CONTROL").cast("string")
+    return link(units.withColumn("__key", key), person.withColumn("__key", key).drop("CONTROL"), "__key").drop("__key")
 
 
 def key_multiplicities(occupied: DataFrame, allunits: DataFrame, person: DataFrame,

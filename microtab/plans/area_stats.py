@@ -22,6 +22,7 @@ from microtab.operators.weighted import (
 )
 from microtab.plans.sql_common import with_clean, with_extended, with_shares
 from microtab.plans.survey import HousingSurvey, labelled
+from microtab.session import keep_small
 
 COST_MEANS = PROFILE_MEANS[:4]
 DEMOGRAPHIC_MEANS = (("mean_age", "AGE_REC_P"), ("mean_income", "HHINC_REC1"))
@@ -128,8 +129,8 @@ def chart_series(survey: HousingSurvey) -> DataFrame:
     """
     dims = ["BORO", "GENDER_P", "RACE_P"]
     weighted = survey.weighted(by=("GENDER_P", "RACE_P"))
-    grouped = (weighted.groupingSets([[d] for d in dims], *dims)
-               .agg(*moment_aggs(CHART_MEASURES), F.grouping_id().alias("__gid")))
+    grouped = keep_small(weighted.groupingSets([[d] for d in dims], *dims)
+                         .agg(*moment_aggs(CHART_MEASURES), F.grouping_id().alias("__gid")))
     parts = None
     for i, d in enumerate(dims):
         gid = sum(1 << (len(dims) - 1 - j) for j in range(len(dims)) if j != i)

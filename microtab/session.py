@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on. Adaptive execution re-plans
 # joins from measured shuffle sizes (a broadcast only when the side really
@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -61,6 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """A small aggregate, computed now and stored below the checkpoint root.
+
+    Results built from several parts of it read the stored rows. Without this
+    each part would push its own filter down and scan the inputs again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run's output."""
     root = checkpoint_root(spark)

@@ -7,7 +7,8 @@ import io
 import os
 import re
 
-from microtab.plans import area_stats, linking
+from microtab.plans import area_stats, linking, profiles
+from microtab.plans.survey import HousingSurvey
 
 
 def plan_text(df) -> str:
@@ -40,3 +41,26 @@ def test_narrow_statistic_reads_only_its_columns(spark):
     assert occupied and all("UNIT_RATING" not in s and "HPROBCOUNT" not in s for s in occupied)
     person = [s for s in schemas if "AGE_REC_P" in s or s == "CONTROL:bigint"]
     assert all("RACE_P" not in s for s in person)
+
+
+def test_parts_of_a_report_share_one_pass(spark):
+    for query in (profiles.dashboard_stats_export, profiles.borough_summary_report, area_stats.chart_means_export, area_stats.race_crosstab):
+        assert "Scan parquet" not in plan_text(query(spark, small()))
+
+
+def test_persons_of_a_very_large_unit_are_split(spark, medium_dir):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        # Many files, as Spark splits a key by the tasks that wrote it.
+        tables = [spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("occupied", "allunits", "person")]
+        clean = HousingSurvey.from_frames(*tables[:2], tables[2].repartition(16)).clean
+        clean.collect()
+        assert "skew=true" in clean._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
