@@ -38,20 +38,29 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead "
     "comment comments respond disqus cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login share sharing "
     "social related recommended widget pagination complementary contentinfo search toolbar".split())
+#: First or last parts of a class name that tell of the layout around an element, as in no-sidebar and comments-open.
+STATES = frozenset("no not has with without open closed enabled disabled".split())
 #: Share of a page's text that a container needs for the page's vote.
 MAJORITY = 0.6
+#: What a letter counts in the vote for each container around it that is named like an aside.
+DOUBT = 1 / 8
 
 
 @dataclass(frozen=True)
 class Block:
+    """Text and the labels of the containers around it; a label ends in ! if its class names an aside."""
+
     path: str
     text: str
 
 
-def _label(name: str, attributes: str) -> tuple[str, bool]:
-    words = " ".join(a or b or c for a, b, c in CLASSES.findall(attributes)).lower()
-    parts = set(re.split(r"[^a-z]+", words)) - {""}
-    return ".".join([name, *sorted(parts)]), name in ASIDE or bool(parts & ASIDE_WORDS)
+def _label(name: str, attributes: str, in_article: bool) -> str:
+    words = " ".join(a or b or c for a, b, c in CLASSES.findall(attributes)).lower().split()
+    parts = [[part for part in re.split(r"[^a-z]+", word) if part] for word in words]
+    aside = any(not ASIDE_WORDS.isdisjoint(p) and STATES.isdisjoint((p[0], p[-1])) for p in parts)
+    # An article within an article is often a comment.
+    exempt = name in ("body", "main") or name == "article" and not in_article
+    return ".".join([name, *sorted({x for p in parts for x in p})]) + "!" * (aside and not exempt)
 
 
 def blocks_of(page: str | None) -> list[Block]:
@@ -84,10 +93,11 @@ def blocks_of(page: str | None) -> list[Block]:
                 while any(name == x[0] for x in stack) and stack.pop()[0] != name:
                     pass
             else:
-                label, aside = _label(name, tag["attributes"])
-                in_article = any(x[0] in ("article", "main") for x in stack)
+                around = {x[0] for x in stack}
+                label = _label(name, tag["attributes"], "article" in around)
+                aside = name in ASIDE or name == "header" and around.isdisjoint(("article", "main"))
                 path, skipped = (f"{stack[-1][1]}>{label}", stack[-1][2]) if stack else (label, False)
-                stack.append((name, path, name != "body" and (skipped or aside or name == "header" and not in_article)))
+                stack.append((name, path, name != "body" and (skipped or aside)))
         elif name in BLOCKS:
             end_block()
     end_block()
@@ -98,18 +108,27 @@ def _inside(path: str, place: str) -> bool:
     return path == place or path.startswith(place + ">")
 
 
+def _places(path: str) -> list[str]:
+    """The containers on the way to ``path``, outermost first."""
+    steps = path.split(">")
+    return [">".join(steps[:i + 1]) for i in range(len(steps))]
+
+
 def best_place(blocks: list[Block]) -> str | None:
-    """The innermost container with most of the text."""
-    sizes: dict[str, int] = {}
+    """The innermost container with most of the text, where text in what is named like an aside counts less."""
+    sizes: dict[str, float] = {}
     for block in blocks:
-        steps = block.path.split(">")
-        for i in range(len(steps)):
-            place = ">".join(steps[:i + 1])
-            sizes[place] = sizes.get(place, 0) + len(block.text)
-    enough = MAJORITY * sum(len(b.text) for b in blocks)
+        for place in _places(block.path):
+            sizes[place] = sizes.get(place, 0) + len(block.text) * DOUBT ** block.path.count("!")
+    enough = MAJORITY * sum(len(b.text) * DOUBT ** b.path.count("!") for b in blocks)
     return max((p for p, n in sizes.items() if n >= enough), key=lambda p: (p.count(">"), sizes[p], p), default=None)
 
 
+def _is_aside(path: str, place: str) -> bool:
+    """Whether ``path`` lies in a container that is named like an aside and does not hold the article's ``place``."""
+    return "!" in path and any(p.endswith("!") and not _inside(place, p) for p in _places(path))
+
+
 @F.arrow_udf(StringType())
 def vote(pages: pa.Array) -> pa.Array:
     return pa.array([best_place(blocks_of(p.as_py())) for p in pages], pa.string())
@@ -122,7 +141,9 @@ def text_at(pages: pa.Array, places: pa.Array) -> pa.Array:
     for page, ranked in zip(pages, places):
         blocks = blocks_of(page.as_py())
         place = next((p for p in ranked.as_py() or () if any(_inside(b.path, p) for b in blocks)), None) or best_place(blocks)
-        out.append("\n".join(b.text for b in blocks if place is None or _inside(b.path, place)))
+        inside = [b for b in blocks if _inside(b.path, place)]
+        # Names alone never empty a page.
+        out.append("\n".join(b.text for b in [b for b in inside if not _is_aside(b.path, place)] or inside))
     return pa.array(out, pa.string())
 
 

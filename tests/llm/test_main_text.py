@@ -23,6 +23,16 @@ def test_built_pages(spark):
     assert got[10] == "Head & line" and got[11] == got[12] == got[15] == "" and got[13] == "a < b < c d" and got[14] == "plain"
 
 
+def test_layout_words_do_not_hide_the_article(spark):
+    # Pages made up for the test.
+    text, thread = "<h1>Head</h1><p>" + "Long text. " * 20 + "</p>", "<p>I agree. </p>" * 30
+    around = ['<div class="content no-sidebar">%s</div>', '<main class="has-sidebar">%s</main>', '<article class="post comments-open">%s</article>',
+              '<div class="sidebar-right">%s<div class="sidebar">More</div></div>', '<article class="share">%s</article>', '<div class="post">%s</div>']
+    rows = [(i, f"https://{i}.example", f'<body>{a % text}<div id="comments">{thread if i != 3 else "Nice"}</div><div class="ad">Buy</div></body>') for i, a in enumerate(around)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(len(rows)), "Head\n" + ("Long text. " * 20).strip())
+
+
 def test_pages_table(spark, medium_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{medium_dir}/pages.parquet").collect()}
     for r in main_text.main_text_report(spark, medium_dir).collect():
