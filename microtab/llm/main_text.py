@@ -6,10 +6,16 @@ named by the tags and classes on the way to them, with digits left out, so the
 same place has the same name on every page. Spark counts the votes of each
 host, and then every page is read again at the place that won, even where the
 article is too short to win on its own page.
+
+The place that won may hold only a part of the article, so the text around it
+belongs to the article too: as far as an enclosing article or main element
+reaches, or else the whole page. Left out of it are the containers whose text
+comes back beside other articles of the host, as mastheads and link lists do.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from dataclasses import dataclass
@@ -17,7 +23,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from microtab.llm.corpus import save_table
 from microtab.sources.tables import read_table
@@ -44,6 +50,8 @@ STATES = frozenset("no not has with without open closed enabled disabled".split(
 MAJORITY = 0.6
 #: What a letter counts in the vote for each container around it that is named like an aside.
 DOUBT = 1 / 8
+#: Share of a host's pages that a container of recurring text is on at least, which bounds their number for each host.
+COMMON = 0.01
 
 
 @dataclass(frozen=True)
@@ -134,19 +142,80 @@ def vote(pages: pa.Array) -> pa.Array:
     return pa.array([best_place(blocks_of(p.as_py())) for p in pages], pa.string())
 
 
-@F.arrow_udf(StringType())
-def text_at(pages: pa.Array, places: pa.Array) -> pa.Array:
-    """The text of each page at the first of its host's places that it has, else at its own best place."""
+def _place_of(blocks: list[Block], ranked: list[str] | None) -> str | None:
+    """The first of the host's places that the page has, else its own best place."""
+    return next((p for p in ranked or () if any(_inside(b.path, p) for b in blocks)), None) or best_place(blocks)
+
+
+def _article_around(place: str) -> tuple[str, str | None]:
+    """The outermost article element around ``place``, or itself, and the container that ends the search for more text, if any."""
+    marked = [(p, p.rpartition(">")[2].rstrip("!").split(".")[0]) for p in _places(place)]
+    return next((p for p, name in marked if name == "article"), place), next((p for p, name in marked if name in ("article", "main")), None)
+
+
+def article_blocks(blocks: list[Block], place: str | None) -> list[tuple[Block, str | None]]:
+    """The blocks that may belong to the article at ``place``.
+
+    Those outside the article element or place come with the container beside it that they are in.
+    """
+    if place is None:
+        return []
+    core, whole = _article_around(place)
+    beside: dict[str, str | None] = {}
+    for path in {b.path for b in blocks}:
+        if _inside(path, core):
+            beside[path] = None
+        elif whole is None or _inside(path, whole):
+            beside[path] = next((p for p in _places(path) if not _inside(core, p)), path)
+    found = [b for b in blocks if b.path in beside]
+    # Names alone never empty a page.
+    return [(b, beside[b.path]) for b in [b for b in found if not _is_aside(b.path, place)] or found]
+
+
+def _checksum(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+BESIDE = ArrayType(StructType([StructField("place", StringType()), StructField("text", LongType()), StructField("size", LongType()), StructField("article", LongType())]))
+
+
+@F.arrow_udf(BESIDE)
+def text_beside(pages: pa.Array, places: pa.Array) -> pa.Array:
+    """Checksums of the blocks beside each page's article, and of the article."""
     out = []
     for page, ranked in zip(pages, places):
+        ranked = ranked.as_py() or []
+        if all(core == whole for core, whole in map(_article_around, ranked)):  # nothing beside an article element counts
+            out.append([])
+            continue
         blocks = blocks_of(page.as_py())
-        place = next((p for p in ranked.as_py() or () if any(_inside(b.path, p) for b in blocks)), None) or best_place(blocks)
-        inside = [b for b in blocks if _inside(b.path, place)]
-        # Names alone never empty a page.
-        out.append("\n".join(b.text for b in [b for b in inside if not _is_aside(b.path, place)] or inside))
+        found = article_blocks(blocks, _place_of(blocks, ranked))
+        article = _checksum("\n".join(b.text for b, beside in found if beside is None))
+        out.append([{"place": beside, "text": _checksum(b.text), "size": len(b.text), "article": article} for b, beside in found if beside is not None])
+    return pa.array(out, pa.list_(pa.struct([("place", pa.string()), ("text", pa.int64()), ("size", pa.int64()), ("article", pa.int64())])))
+
+
+@F.arrow_udf(StringType())
+def text_at(pages: pa.Array, places: pa.Array, recurring: pa.Array) -> pa.Array:
+    """The text of each page's article without the host's containers of recurring text."""
+    out = []
+    for page, ranked, again in zip(pages, places, recurring):
+        blocks, left_out = blocks_of(page.as_py()), set(again.as_py() or ())
+        found = article_blocks(blocks, _place_of(blocks, ranked.as_py()))
+        out.append("\n".join(b.text for b, beside in found if beside is None or beside not in left_out))
     return pa.array(out, pa.string())
 
 
+def _recurring_places(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """The containers of each host, beside its articles, most of whose text is also found beside other articles."""
+    beside = pages.join(places, "host").select("host", "pages", F.explode(text_beside("html", "places")).alias("b"))
+    texts = beside.groupBy("host", "b.place", "b.text").agg(
+        F.first("pages").alias("pages"), F.count("*").alias("n"), F.sum("b.size").alias("size"), (F.min("b.article") != F.max("b.article")).alias("again"))
+    return texts.groupBy("host", "place").agg(
+        F.first("pages").alias("pages"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum(F.when(F.col("again"), F.col("size")).otherwise(0)).alias("again"),
+    ).where((2 * F.col("again") > F.col("size")) & (F.col("n") >= COMMON * F.col("pages"))).groupBy("host").agg(F.collect_list("place").alias("recurring"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return page_id, url and text of each row of ``pages``, which needs page_id, url and html.
 
@@ -155,11 +224,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     votes = pages.select(host.alias("host"), vote("html").alias("place")).where("place IS NOT NULL").groupBy("host", "place").count()
-    ranked = F.transform(F.sort_array(F.collect_list(F.struct("count", "place")), asc=False), lambda x: x["place"])
+    # Of places with equal votes the outer one comes first.
+    rank = F.struct("count", (-F.size(F.split("place", ">"))).alias("outer"), "place")
+    ranked = F.transform(F.sort_array(F.collect_list(rank), asc=False), lambda x: x["place"])
     # Written first, so that Spark knows the size and sends the places to the pages if they are few.
-    places = save_table(votes.groupBy("host").agg(ranked.alias("places")), "host-places")
-    return pages.select("page_id", "url", "html", host.alias("host")).join(places, "host", "left").select(
-        "page_id", "url", text_at("html", "places").alias("text"))
+    places = save_table(votes.groupBy("host").agg(ranked.alias("places"), F.sum("count").alias("pages")), "host-places")
+    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    found = save_table(places.join(_recurring_places(rows, places), "host", "left").select("host", "places", "recurring"), "host-articles")
+    return rows.join(found, "host", "left").select("page_id", "url", text_at("html", "places", "recurring").alias("text"))
 
 
 def main_text_report(spark: SparkSession, folder: str) -> DataFrame:

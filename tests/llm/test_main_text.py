@@ -33,6 +33,28 @@ def test_layout_words_do_not_hide_the_article(spark):
     assert {r.page_id: r.text for r in got} == dict.fromkeys(range(len(rows)), "Head\n" + ("Long text. " * 20).strip())
 
 
+def test_all_parts_of_an_article(spark):
+    # Pages made up for the test.
+    long, short = "Long text %d. " * 20, "Short text %d. " * 11
+    shapes = {
+        "header": "<article><header><h1>Head %d</h1></header><div class='entry-content'><p>" + long + "</div></article>",
+        "sections": "<div class='post'><section class='a'>" + long + "</section><section class='b'>" + short + "</section></div>",
+        "main": "<main><h1>Head %d</h1><div class='text'>" + long + "</div></main>",
+        "beside": "<h1>Head %d</h1><div class='text'>" + long + "</div>",
+    }
+    rows = [(f"{name} {i}", f"https://{name}.example/{i}", f"<body><div class='logo'>The site of all news</div>{shape.replace('%d', str(i))}<div class='legal'>All rights reserved</div>")
+            for name, shape in shapes.items() for i in range(3)]
+    items = "".join(f"<li>Item {i} of the list</li>" for i in range(20))
+    rows += [("list", "https://two.example/1", f"<body><div class='post'><p>Things</p><ul>{items}</ul></div>"),
+             ("prose", "https://two.example/2", f"<body><div class='post'><p>{long.replace('%d', '1')}</p><ul><li>One more</ul></div>")]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    for i in range(3):
+        first, second = (t.replace("%d", str(i)).strip() for t in (long, short))
+        assert got[f"sections {i}"] == f"{first}\n{second}"
+        assert got[f"header {i}"] == got[f"main {i}"] == got[f"beside {i}"] == f"Head {i}\n{first}"
+    assert got["prose"] == long.replace("%d", "1").strip() + "\nOne more" and got["list"].startswith("Things\nItem 0")
+
+
 def test_pages_table(spark, medium_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{medium_dir}/pages.parquet").collect()}
     for r in main_text.main_text_report(spark, medium_dir).collect():
