@@ -4,7 +4,10 @@ Each document is reduced to a few statistics of its words and lines. A decision
 list for low quality is learned by sequential covering: a rule grows one
 threshold at a time, always the one that gains most, is pruned on documents
 that it was not grown on, and then takes the documents that it covers out of
-the search for the next. The list becomes one conditional expression.
+the search for the next. Thresholds are taken anew from the documents that a
+growing rule still covers, so that it can close in on a rare kind. If a rule
+fails, the search goes on from the next best beginning. The list becomes one
+conditional expression.
 
 Everything is a DataFrame expression. The search runs on counts of labelled
 documents by statistic and interval, which Spark gathers; the driver sees a
@@ -106,8 +109,18 @@ def _all(conditions: list[Condition], values: dict[str, Column]) -> Column:
     return reduce(lambda a, b: a & b, (c.holds(values) for c in conditions), F.lit(True))
 
 
-def _next_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
-    """The threshold with the largest information gain for low quality over ``rows``."""
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """Quantiles of each measure over ``rows`` and over those of low quality."""
+    shares = [i / INTERVALS for i in range(1, INTERVALS)]
+    of_all = (F.percentile_approx(m, shares, 10_000).alias(m) for m in measures())
+    of_low = (F.percentile_approx(F.when(F.col("low"), F.col(m)), shares, 10_000).alias(f"low_{m}") for m in measures())
+    points = rows.agg(*of_all, *of_low).first()
+    return {m: sorted({*(points[m] or []), *(points[f"low_{m}"] or [])}) for m in measures()}
+
+
+def _next_condition(rows: DataFrame, failed: set[tuple[str, bool]]) -> Condition | None:
+    """The threshold with the largest information gain for low quality over ``rows``, on no measure and side in ``failed``."""
+    cuts = _thresholds(rows)
     interval = {m: reduce(lambda a, b: a + b, ((F.col(m) > c).cast("int") for c in at), F.lit(0)) for m, at in cuts.items()}
     pairs = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), i.alias("interval")) for m, i in interval.items())))
     counts = rows.select("low", pairs.alias("p")).groupBy("p.measure", "p.interval").agg(F.count_if("low").alias("low"), F.count_if(~F.col("low")).alias("good")).collect()
@@ -118,7 +131,7 @@ def _next_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition
         for i, cut in enumerate(at):
             over = [sum(getattr(r, c) for r in own if r.interval > i) for c in ("low", "good")]
             for above, (p, n) in ((True, over), (False, (low - over[0], good - over[1]))):
-                if p >= SUPPORT and (value := p * (math.log2(p / (p + n)) - math.log2(low / (low + good)))) > gain:
+                if (measure, above) not in failed and p >= SUPPORT and (value := p * (math.log2(p / (p + n)) - math.log2(low / (low + good)))) > gain:
                     best, gain = Condition(measure, cut, above), value
     return best
 
@@ -132,25 +145,27 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[list[Condition
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 0).alias("low"))
     rows = save_table(
         statistics.join(known, "doc_id").select("low", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grow"), *(v.alias(m) for m, v in measures().items())), "labelled-statistics")
-    shares = [i / INTERVALS for i in range(1, INTERVALS)]
-    points = rows.agg(*(F.percentile_approx(m, shares, 10_000).alias(m) for m in measures())).first()
-    cuts = {m: sorted(set(points[m] or [])) for m in measures()}
-    columns = {m: F.col(m) for m in cuts}
+    columns = {m: F.col(m) for m in measures()}
     rules: list[list[Condition]] = []
+    failed: set[tuple[str, bool]] = set()  # beginnings that led to no rule over the present rows
     while len(rules) < MAX_RULES:
         rule: list[Condition] = []
-        while len(rule) < MAX_CONDITIONS and (found := _next_condition(rows.where("grow").where(_all(rule, columns)), cuts)):
+        while len(rule) < MAX_CONDITIONS and (found := _next_condition(rows.where("grow").where(_all(rule, columns)), set() if rule else failed)):
             rule.append(found)
         if not rule:
             break
         prefixes = [_all(rule[:i + 1], columns) for i in range(len(rule))]
         tried = rows.where("NOT grow").agg(*(F.count_if(p & F.col("low")) for p in prefixes), *(F.count_if(p) for p in prefixes)).first()
-        worth = [(2 * tried[i] - tried[len(rule) + i]) / max(1, tried[len(rule) + i]) for i in range(len(rule))]
+        # Among many beginnings one may look good by chance, so that a later one has to prove itself on more documents.
+        proof = SUPPORT / 2 if failed else 0
+        worth = [(2 * tried[i] - tried[len(rule) + i]) / max(1, tried[len(rule) + i]) if tried[i] >= proof else -1 for i in range(len(rule))]
         size = worth.index(max(worth)) + 1
         if worth[size - 1] < 2 * PRECISION - 1:
-            break
+            failed.add((rule[0].measure, rule[0].above))
+            continue
         rules.append(rule[:size])
         rows = rows.where(~_all(rule[:size], columns))
+        failed.clear()
     return rules
 
 

@@ -40,6 +40,22 @@ def test_rules_hold_on_labels_they_did_not_see(spark, medium_dir):
     assert rules and judged.agg(F.avg("right")).first()[0] > 0.9
 
 
+def test_rare_kinds_get_a_rule_beside_a_vague_one(spark):
+    # Statistics and labels made up for the test: 1 % gibberish of long words, and short texts of which half are bad without a sign.
+    def chance(name):
+        return F.pmod(F.xxhash64(F.lit(name), "doc_id"), F.lit(10_000)) / 10_000
+
+    for vague in (0.0, 0.1):
+        rows = spark.range(9000).withColumnRenamed("id", "doc_id").withColumn("gibberish", chance("kind") < 0.01).withColumn("short", chance("short") < vague)
+        statistics = rows.select(
+            "doc_id", "gibberish", "short", F.when(F.col("short"), 100).otherwise(1000).alias("n_words"), *(F.lit(0).alias(c) for c in ("n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")),
+            F.lit(1).alias("n_lines")).withColumn("word_chars", F.col("n_words") * (F.when(F.col("gibberish"), 9).otherwise(4) + 4 * chance("length")))
+        labels = rows.select("doc_id", F.when(F.col("gibberish") | F.col("short") & (chance("bad") < 0.5), 0).otherwise(1).alias("quality"))
+        dropped = statistics.where(~quality.verdict(quality.learn_rules(statistics, labels)))
+        found, wrong = dropped.agg(F.count_if("gibberish"), F.count_if(~F.col("gibberish") & ~F.col("short"))).first()
+        assert found >= 0.8 * statistics.where("gibberish").count() and wrong <= 0.2 * found
+
+
 def test_no_labels_no_rules(spark, small_dir):
     statistics = quality.text_statistics(spark.read.parquet(f"{small_dir}/documents.parquet"))
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
