@@ -1,10 +1,9 @@
 """Drop lines that many documents share, such as licence notes and menus.
 
 The lines travel as hashes, never as text. They are range-partitioned by
-(hash, document, position) and sorted in that order, so a line that a third
-of all documents hold is spread over many partitions, and each partition
-streams over its hashes to count documents and find the first occurrence
-before anything is shuffled again. What comes back to a document is a bitmap
+(hash, document, position), so a line that a third of all documents hold is
+spread over many partitions, and each partition counts its documents and finds
+its first occurrence before anything is shuffled again. What comes back to a document is a bitmap
 with one bit for each line: 1 keeps it, 0 drops it.
 
 Everything is a DataFrame expression.
