@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from microtab.llm.corpus import bounded_sample, held_out
+from microtab.llm.corpus import held_out
 from microtab.sources.tables import read_table
 
-#: Labelled documents that the frequencies are counted in, at most about so many.
+#: Labelled documents that the frequencies are counted in: about so many of all, and as many again dealt evenly to the languages.
 EXAMPLES = 10_000
 #: Words of each language, and n-grams of each language and length, that the model keeps.
 WORDS = 20_000
@@ -66,9 +66,19 @@ class LanguageModel:
     scores: np.ndarray
 
 
+def _examples(known: DataFrame) -> DataFrame:
+    """A bounded sample of ``known`` in which a rare language keeps its documents."""
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    shares = {lang: max(EXAMPLES / sum(sizes.values()), EXAMPLES / len(sizes) / n) for lang, n in sizes.items()}
+    if all(share >= 1 for share in shares.values()):
+        return known
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    return known.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Count words and n-grams of the rows of ``docs`` that have text and lang; no other row is learned from."""
-    known = bounded_sample(docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"), EXAMPLES)
+    known = _examples(docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"))
     words = known.select("lang", F.explode(words_in("text")).alias("part")).groupBy("lang", "part").agg(F.count(F.lit(1)).alias("n")).persist()
     grams = words.select("lang", "n", F.inline(parts_of("part"))).groupBy("lang", "length", "part").agg(F.sum("n").alias("n"))
     counts = words.select("lang", F.lit(0).alias("length"), "part", "n").unionByName(grams)

@@ -13,6 +13,12 @@ def test_language_of_held_out_rows(spark, medium_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "EXAMPLES", 50)
+    docs = spark.range(5000).selectExpr("id AS doc_id", "IF(id < 3, 'hyvää huomenta kaikille', 'good morning to all') AS text", "IF(id < 3, 'fi', 'en') AS lang")
+    assert language_id.train_language_model(docs).languages == ["en", "fi"]
+
+
 def test_toxicity_of_held_out_rows(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet").where("toxic IS NOT NULL")
     found = toxicity.toxicity_report(spark, medium_dir).where("held_out").join(labels, "doc_id")
