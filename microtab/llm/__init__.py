@@ -11,4 +11,7 @@ to a whole table of documents or pages:
 - ``language_id``, ``toxicity``, ``quality_rules``: learned per-document verdicts.
 - ``piece_codec``: text to sentence pieces and back.
 - ``main_text``: article text of raw web pages.
+- ``term_search``: the best documents for each search item.
+- ``spelling_variants``: words that are one letter away from a more frequent one.
+- ``secrets``: passwords, keys and tokens in texts.
 """
