@@ -6,19 +6,17 @@ share the parsing rules of :mod:`microtab.sources.survey_files`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.functions.codebooks import OCCUPIED_COLUMNS
-from microtab.operators.upsert import latest_per_key
+from microtab.functions.codebooks import LINKED_COLUMNS, OCCUPIED_COLUMNS
+from microtab.session import fresh_folder
 from microtab.sources import survey_files as sf
+from microtab.sources.survey_store import SurveyStore
 from microtab.sources.tables import read_table
 
-# Ordering of occupied-unit versions: later collection week, then later
-# arrival, then later line.
-VERSION_ORDER = ("week", "received_at", "line_id")
-UPSERT_COLUMNS = OCCUPIED_COLUMNS + ("week", "received_at", "line_id")
-
 
 def survey_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "survey_lines")
@@ -74,79 +72,54 @@ def redelivered_file_check(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("least_present") == F.col("deliveries")).alias("identical")))
 
 
-def first_delivery_records(parsed: DataFrame, kind: str) -> DataFrame:
-    """Typed records of first deliveries with week and arrival time."""
-    first = parsed.where(F.col("delivery_rank") == 1)
-    return sf.typed_records(first.withColumn("week", sf.collection_week(F.col("file_name"))),
-                            kind, extra=("week", "received_at"))
+def land_survey_files(spark: SparkSession, folder: str, target: str) -> SurveyStore:
+    """Job: land what is new in the survey files of ``folder`` in the tables below ``target``.
 
+    The first run lands everything, later runs the lines delivered since. A run
+    that stops halfway leaves the tables as they were; the next makes up for it.
+    """
+    store = SurveyStore(spark, target)
+    store.land(survey_lines(spark, folder))
+    return store
 
-def current_units(records: DataFrame) -> DataFrame:
-    """One current occupied record per CONTROL, with its number of versions."""
-    return latest_per_key(records, "CONTROL", VERSION_ORDER, UPSERT_COLUMNS)
+
+def landed(spark: SparkSession, folder: str) -> SurveyStore:
+    """The survey files of ``folder``, landed in new tables below the checkpoint root."""
+    return land_survey_files(spark, folder, fresh_folder(spark, "survey-tables"))
 
 
 def unit_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Original and corrected occupied records merged into one current record per unit."""
-    records = first_delivery_records(sf.parsed_lines(survey_lines(spark, folder)), "occupied")
-    return current_units(records).drop("line_id")
-
-
-def ingest_summary(parsed: DataFrame, table: DataFrame) -> DataFrame:
-    """Per kind: data lines, accepted, rejected, final rows and redelivered files."""
-    spark = parsed.sparkSession
-    kinds = spark.createDataFrame([(k,) for k in sf.KIND_COLUMNS], "kind string")
-    first = parsed.where(F.col("delivery_rank") == 1)
-    counts = first.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(F.col("valid"), True)).alias("accepted"))
-    keys = (first.where(F.col("valid")).select("kind", *sf.bind_columns(first, ["CONTROL"]))
-            .distinct().groupBy("kind").agg(F.count(F.lit(1)).alias("distinct_keys")))
-    redelivered = (table.where(F.col("delivery_rank") == 2)
-                   .groupBy(sf.file_kind(F.col("file_name")).alias("kind"))
-                   .agg(F.count(F.lit(1)).alias("redelivered_files")))
-    out = kinds.join(counts, "kind", "left").join(keys, "kind", "left").join(redelivered, "kind", "left")
-    zero = F.lit(0).cast("bigint")
-    accepted = F.coalesce("accepted", zero)
-    final = F.when(F.col("kind") == "person", accepted).otherwise(F.coalesce("distinct_keys", zero))
-    return out.select("kind", F.coalesce("data_lines", zero).cast("bigint").alias("data_lines"),
-                      accepted.cast("bigint").alias("accepted"),
-                      (F.coalesce("data_lines", zero) - accepted).cast("bigint").alias("rejected"),
-                      final.cast("bigint").alias("final_rows"),
-                      F.coalesce("redelivered_files", zero).cast("bigint").alias("redelivered_files"))
+    """Original and corrected occupied records merged into one stored record per unit."""
+    return landed(spark, folder).read("occupied").select(*OCCUPIED_COLUMNS, "week", "received_at", "versions")
+
+
+def survey_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the four tables that landing leaves behind: units, unit frame, persons and rejected lines."""
+    store, parts = landed(spark, folder), []
+    for table in ("occupied", "allunits", "person", "quarantine"):
+        rows = store.read(table)
+        columns = {c: F.col(c) if c in rows.columns else F.lit(None).cast("long") for c in LINKED_COLUMNS}
+        texts = {c: F.col(c) if c in rows.columns else F.lit(None).cast("string") for c in ("reason", "line")}
+        parts.append(rows.select(F.lit(table).alias("table_name"), "line_id", "file_name", sf.file_kind(F.col("file_name")).alias("kind"),
+                                 *[value.alias(c) for c, value in (columns | texts).items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def landing_summary(store: SurveyStore) -> DataFrame:
+    """Per kind: data lines, accepted, rejected, final rows and redelivered files, all from the stored tables."""
+    kinds = store.spark.createDataFrame([(k,) for k in sf.KIND_COLUMNS], "kind string")
+    units = [store.read(t).agg(F.lit(t).alias("kind"), F.sum("versions").alias("accepted"), F.count("*").alias("final_rows")) for t in ("occupied", "allunits")]
+    persons = store.read("person").agg(F.lit("person").alias("kind"), F.count("*").alias("accepted"), F.count("*").alias("final_rows"))
+    rejected = store.read("quarantine").groupBy("kind").agg(F.count("*").alias("rejected"))
+    again = (store.read("deliveries").where("delivery_rank = 2").groupBy(sf.file_kind(F.col("file_name")).alias("kind"))
+             .agg(F.count("*").alias("redelivered_files")))
+    both = kinds.join(reduce(DataFrame.unionByName, [*units, persons]), "kind").join(rejected, "kind", "left").join(again, "kind", "left").fillna(0)
+    return both.select("kind", (F.col("accepted") + F.col("rejected")).alias("data_lines"), "accepted", "rejected", "final_rows", "redelivered_files")
 
 
 def survey_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What landing the survey files yields per kind (first deliveries only)."""
-    lines = survey_lines(spark, folder)
-    table = sf.deliveries(lines)
-    return ingest_summary(sf.parse_lines(sf.data_lines(lines, table)
-                                         .withColumn("kind", sf.file_kind(F.col("file_name")))), table)
-
-
-def ingest_survey_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Job: land the survey files of ``folder`` as typed tables under ``target``.
-
-    Writes ``occupied`` (one current record per unit), ``allunits`` (one
-    current record per unit), ``person`` (every accepted line) and
-    ``quarantine`` (rejected lines of first deliveries, with reasons).
-    Redelivered files are skipped. Each table is replaced as a whole, so a
-    rerun after a stop gives the same tables without duplicates. Returns the
-    per-kind summary.
-    """
-    lines = survey_lines(spark, folder)
-    table = sf.deliveries(lines)
-    parsed = sf.parse_lines(sf.data_lines(lines, table).withColumn("kind", sf.file_kind(F.col("file_name"))))
-    occupied = current_units(first_delivery_records(parsed, "occupied")).drop("line_id")
-    frame_cols = ("CONTROL", "BORO", "week", "received_at", "line_id")
-    allunits = latest_per_key(first_delivery_records(parsed, "allunits"), "CONTROL", VERSION_ORDER,
-                              frame_cols).drop("line_id")
-    person = first_delivery_records(parsed, "person")
-    rejected = sf.quarantine(parsed.where(F.col("delivery_rank") == 1))
-    for name, df in (("occupied", occupied), ("allunits", allunits), ("person", person),
-                     ("quarantine", rejected)):
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
-    return ingest_summary(parsed, table)
+    return landing_summary(landed(spark, folder))
 
 
 # ---------------------------------------------------------------------------
@@ -248,6 +221,28 @@ ranked_records AS (
 SELECT """ + ", ".join(OCCUPIED_COLUMNS) + """, week, received_at, versions FROM ranked_records WHERE rn = 1
 """
 
+def records_sql(kind: str, current: bool = False) -> str:
+    """Valid records of first deliveries of one kind; with ``current`` the latest of each unit alone."""
+    latest = "QUALIFY row_number() OVER (PARTITION BY CONTROL ORDER BY week DESC, received_at DESC, line_id DESC) = 1"
+    return f"""{kind}_records AS (
+  SELECT line_id, file_name, week, received_at, {", ".join(_bound(c) for c in sf.KIND_COLUMNS[kind])}
+  FROM parsed WHERE kind = '{kind}' AND reason IS NULL AND delivery_rank = 1 {latest if current and kind != "person" else ""}
+)"""
+
+
+def _record_sql(kind: str, table: str) -> str:
+    """The stored records of one table in the columns of all."""
+    columns = ", ".join(c if c in sf.KIND_COLUMNS.get(kind, ()) else f"CAST(NULL AS BIGINT) AS {c}" for c in LINKED_COLUMNS)
+    return (f"SELECT '{table}' AS table_name, line_id, file_name, '{kind}' AS kind, {columns}, CAST(NULL AS VARCHAR) AS reason, "
+            f"CAST(NULL AS VARCHAR) AS line FROM {kind}_records")
+
+
+SURVEY_TABLES_LANDING_SQL = "WITH " + PARSED_CTE + ", " + ", ".join(records_sql(kind, current=True) for kind in sf.KIND_COLUMNS) + "\n" + "\nUNION ALL\n".join(_record_sql(kind, kind) for kind in sf.KIND_COLUMNS) + """
+UNION ALL
+SELECT 'quarantine', line_id, file_name, kind, """ + ", ".join("NULL" for _ in LINKED_COLUMNS) + """, reason, line
+FROM parsed WHERE reason IS NOT NULL AND delivery_rank = 1
+"""
+
 SURVEY_FILE_INGEST_SQL = "WITH " + PARSED_CTE + """,
 kinds AS (SELECT unnest(['occupied', 'allunits', 'person']) AS kind),
 firsts AS (SELECT *, """ + _bound("CONTROL") + """ FROM parsed WHERE delivery_rank = 1),

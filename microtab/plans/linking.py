@@ -315,9 +315,24 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 TABLE_SHAPE_SQL = "WITH " + LINKED_CTE + "\nSELECT count(*) AS rows, CAST(15 AS BIGINT) AS columns FROM linked"
 
 
+def edge_of_linked(survey: HousingSurvey, n: int, from_end: bool) -> DataFrame:
+    """The first or last ``n`` linked rows in ascending order of all fifteen columns.
+
+    The key comes first in that order, and every linked key has at least one row,
+    so the rows wanted belong to the ``n`` outermost keys that all three tables
+    have. Counting rows per key finds these; only their rows are then joined.
+    """
+    rows = key_multiplicities(survey.occupied, survey.allunits, survey.person)
+    linked = rows.where("occupied_rows > 0 AND allunits_rows > 0 AND person_rows > 0 AND CONTROL IS NOT NULL")
+    outermost = linked.orderBy(F.col("CONTROL").desc() if from_end else F.col("CONTROL").asc()).limit(n)
+    keys = [row.CONTROL for row in outermost.select("CONTROL").collect()]
+    wanted = [table.where(F.col("CONTROL").isin(keys)) for table in (survey.occupied, survey.allunits, survey.person)]
+    return ordered_slice(HousingSurvey.from_frames(*wanted).linked, list(LINKED_COLUMNS), n, from_end=from_end)
+
+
 def head_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """First ``n`` linked rows in ascending order of all fifteen columns."""
-    return ordered_slice(HousingSurvey(spark, folder).linked, list(LINKED_COLUMNS), n, from_end=False)
+    return edge_of_linked(HousingSurvey(spark, folder), n, from_end=False)
 
 
 HEAD_ROWS_SQL = "WITH " + LINKED_CTE + "\nSELECT CAST(row_number() OVER (ORDER BY " + \
@@ -328,7 +343,7 @@ HEAD_ROWS_SQL = "WITH " + LINKED_CTE + "\nSELECT CAST(row_number() OVER (ORDER B
 
 def tail_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Last ``n`` linked rows in the same order, numbered forward."""
-    return ordered_slice(HousingSurvey(spark, folder).linked, list(LINKED_COLUMNS), n, from_end=True)
+    return edge_of_linked(HousingSurvey(spark, folder), n, from_end=True)
 
 
 TAIL_ROWS_SQL = "WITH " + LINKED_CTE + "\nSELECT CAST(row_number() OVER (ORDER BY " + \

@@ -138,8 +138,8 @@ def choropleth(features: DataFrame, means: DataFrame, layers: DataFrame, ramps:
         scaled.alias("scaled"), interpolate(F.col("stops"), scaled).alias("fill"))
 
 
-def _map_inputs(spark: SparkSession, folder: str):
-    means = borough_means(HousingSurvey(spark, folder))
+def _map_inputs(spark: SparkSession, folder: str, survey: HousingSurvey | None = None):
+    means = borough_means(survey or HousingSurvey(spark, folder))
     return (boundary_features(spark, folder), means,
             read_table(spark, folder, "map_layers"), read_table(spark, folder, "color_ramps"))
 
@@ -171,14 +171,15 @@ def map_legend_scale(spark: SparkSession, folder: str) -> DataFrame:
                         (lo + (hi - lo) * F.col("stop") / last).alias("value"), "color")
 
 
-def write_map_documents(spark: SparkSession, folder: str, target: str) -> str:
+def write_map_documents(spark: SparkSession, folder: str, target: str, survey: HousingSurvey | None = None) -> str:
     """Job: one GeoJSON FeatureCollection per layer, features enriched and styled.
 
     Each matched feature stores the layer's label under the layer's
     property key; every feature carries its fill colour. Documents are
-    written as text, one folder per layer id.
+    written as text, one folder per layer id. The means are those of
+    ``survey``, or else of the survey tables in ``folder``.
     """
-    features, means, layers, ramps = _map_inputs(spark, folder)
+    features, means, layers, ramps = _map_inputs(spark, folder, survey)
     table = choropleth(features, means, layers, ramps)
     keys = layers.select("layer_id", "prop_key")
     styled = (table.join(keys, "layer_id")

@@ -107,6 +107,20 @@ class HousingSurvey:
         return weight_units(self.linked_units, summary, UNIT_MEASURES)
 
 
+class StoredSurvey(HousingSurvey):
+    """A survey known by its stored clean table alone, so that all statistics rest on the same rows."""
+
+    def __init__(self, clean: DataFrame):
+        self.spark, self.clean = clean.sparkSession, clean
+
+    def weighted(self, by: Sequence[str] = (), **_) -> DataFrame:
+        """The clean rows, each standing for itself, with the moment columns of every measure."""
+        columns = {"persons": F.lit(1).cast("bigint")}
+        for m in (*UNIT_MEASURES, *PERSON_MEASURES):
+            columns |= {f"{m}__n": F.when(F.col(m).isNotNull(), F.lit(1).cast("bigint")), f"{m}__sum": F.col(m)}
+        return self.clean.withColumns(columns)
+
+
 def labelled(df: DataFrame, column: str = "BORO") -> DataFrame:
     """Rows whose group label is present (null labels form no group)."""
     return df.where(F.col(column).isNotNull())

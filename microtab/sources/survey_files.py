@@ -70,7 +70,7 @@ def split_fields(line: Column) -> Column:
     quoted lines run the regular expression.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    quoted = F.transform(raw, lambda f: F.regexp_replace(f, '"', ""))
+    quoted = F.transform(raw, lambda f: F.replace(f, F.lit('"'), F.lit("")))
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
@@ -80,7 +80,7 @@ def is_missing(field: Column) -> Column:
 
 def integer_text(field: Column) -> Column:
     """Trimmed field without thousands separators."""
-    return F.regexp_replace(F.trim(field), ",", "")
+    return F.replace(F.trim(field), F.lit(","), F.lit(""))
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -120,20 +120,21 @@ def parse_lines(data: DataFrame, key: str = "CONTROL") -> DataFrame:
     reason = (F.when(~count_ok, F.lit(REASONS[0]))
               .when(~key_ok, F.lit(REASONS[1]))
               .when(~values_ok, F.lit(REASONS[2])))
-    return (data.withColumns({"__fields": fields, "__names": names})
-            .withColumn("reason", reason)
+    # A generated column is computed once for each line; a projected one would be copied into every filter that needs it.
+    split = data.select("*", names.alias("__names"), F.explode(F.array(fields)).alias("__fields"))
+    return (split.select("*", F.explode(F.array(reason)).alias("reason"))
             .withColumn("valid", F.col("reason").isNull()))
 
 
-def bind_columns(parsed: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Typed BIGINT columns bound by header name; missing values become null."""
-    out = []
-    for c in columns:
-        pos = F.array_position(F.col("__names"), F.lit(c))
-        field = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
-        value = F.when(field.isNull() | is_missing(field), F.lit(None)).otherwise(integer_text(field))
-        out.append(value.cast("bigint").alias(c))
-    return out
+def with_values(parsed: DataFrame) -> DataFrame:
+    """Add ``__values``, the fields of valid lines as integers; a missing field is null."""
+    values = F.transform("__fields", lambda f: integer_text(f).try_cast("bigint"))
+    return parsed.select("*", F.explode(F.array(values)).alias("__values"))
+
+
+def bind_columns(columns: Sequence[str]) -> list[Column]:
+    """Columns of :func:`with_values` rows bound by header name; null where the header lacks the name."""
+    return [F.get("__values", F.array_position("__names", F.lit(c)).cast("int") - 1).alias(c) for c in columns]
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -150,8 +151,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def typed_records(parsed: DataFrame, kind: str, extra: Sequence[str] = ()) -> DataFrame:
     """Valid lines of one kind as typed records: ``line_id, file_name, *extra, columns``."""
-    rows = parsed.where((F.col("kind") == kind) & F.col("valid"))
-    return rows.select("line_id", "file_name", *extra, *bind_columns(rows, KIND_COLUMNS[kind]))
+    rows = with_values(parsed.where((F.col("kind") == kind) & F.col("valid")))
+    return rows.select("line_id", "file_name", *extra, *bind_columns(KIND_COLUMNS[kind]))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

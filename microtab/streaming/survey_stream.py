@@ -2,31 +2,14 @@
 
 Survey lines (``line_id, file_name, line_no, line, received_at``) arrive as
 Parquet files in a landing folder, in ``line_id`` order, in batches of any
-size. Every micro-batch is merged into a set of stored tables below a state
-folder:
-
-- ``deliveries``: one row per delivery with its header and rank, so that a
-  data line whose header came in an earlier batch is still bound by name
-  and a redelivery is recognised however the lines are cut into batches;
-- ``occupied`` and ``allunits``: one current record per unit, the greatest
-  ``(week, received_at, line_id)`` version winning, with its version count;
-- ``person``: every accepted person line of a first delivery;
-- ``quarantine``: every rejected data line of a first delivery, with reason;
-- ``arrivals``: accepted lines per kind and collection week, late ones
-  flagged;
-- ``profiles``: the borough profiles recomputed from the merged tables.
-
-Exactly-once: batch ``b`` reads the state committed by the latest batch
-before it and writes its own version ``version=b`` of every table, then a
-commit row. Spark replays a batch that did not reach its commit log with
-the same lines and the same id; the replay recomputes the same version from
-the same inputs and overwrites it, so nothing is applied twice or lost.
-Versions are kept, like a table history; the current state is the latest
-committed version.
-
-Cost per batch is one pass over the batch plus a rewrite of the keyed
-tables it merges into, so triggers should carry many files at once; the
-per-key merge is a partial ``max_by`` aggregation, free of hot-key skew.
+size. Every micro-batch is one run of a
+:class:`~microtab.sources.survey_store.SurveyStore`: it is merged into the
+stored tables by key, rewriting only the buckets that it touches.
+
+Exactly-once: a run is visible only once it is committed as a whole, under the
+number of its batch. Spark replays a batch that did not reach its commit log
+with the same lines and the same number; a batch that is stored already is
+passed over, one that stopped halfway left nothing behind.
 """
 
 from __future__ import annotations
@@ -34,71 +17,20 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
-from microtab.functions.codebooks import OCCUPIED_COLUMNS
-from microtab.operators.upsert import merge_latest
+from microtab.functions.codebooks import ALLUNITS_COLUMNS, OCCUPIED_COLUMNS, PERSON_COLUMNS
 from microtab.plans.profiles import borough_profiles
 from microtab.plans.survey import HousingSurvey
-from microtab.sources import survey_files as sf
+from microtab.sources.survey_store import SurveyStore
 
 SURVEY_LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING, received_at TIMESTAMP"
 
-# Version order of unit records: collection week, then arrival, then line.
-VERSION_ORDER = ("week", "received_at", "line_id")
-OCCUPIED_STATE = OCCUPIED_COLUMNS + VERSION_ORDER
-ALLUNITS_STATE = ("CONTROL", "BORO") + VERSION_ORDER
-
-# Week 1 of the collection calendar ends 7 days after this instant (UTC);
-# week w ends 7 * w days after it. Lines landing 14 days or more after the
-# end of their week are late.
-WEEK_ZERO = 1672617600  # 2023-01-02 00:00 UTC, in seconds, so that the session's time zone has no say
-LATE_AFTER_DAYS = 14
-
 OUTPUTS = ("occupied", "allunits", "person", "quarantine", "arrivals", "profiles")
-# Tables kept whole per version (merged); the others hold one batch per version.
-MERGED = ("deliveries", "occupied", "allunits", "arrivals", "profiles")
-
-
-def week_end(week):
-    """End of collection week ``week`` as a timestamp column."""
-    return F.timestamp_seconds(F.lit(WEEK_ZERO) + week * F.lit(7 * 86400))
-
-
-def merge_deliveries(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Deliveries seen so far, each with its first line id, header and rank.
-
-    A delivery cut across batches keeps its smallest line id and the header
-    from whichever batch held line 1. The table has one row per delivered
-    file, far fewer than lines.
-    """
-    fresh = batch.groupBy("file_name", "received_at").agg(
-        F.min("line_id").alias("first_line_id"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"))
-    both = fresh if previous is None else previous.select(*fresh.columns).unionByName(fresh)
-    merged = both.groupBy("file_name", "received_at").agg(
-        F.min("first_line_id").alias("first_line_id"), F.max("header").alias("header"))
-    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("first_line_id"))
-    return merged.withColumn("delivery_rank", rank)
-
-
-def arrival_counts(records: DataFrame) -> DataFrame:
-    """Accepted lines and late lines per ``kind, week``."""
-    late = F.col("received_at") >= week_end(F.col("week")) + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-    return records.groupBy("kind", "week").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(late, True)).alias("late_lines"))
-
-
-def _sum_counts(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if previous is None else previous.unionByName(batch)
-    return both.groupBy("kind", "week").agg(F.sum("lines").cast("bigint").alias("lines"),
-                                            F.sum("late_lines").cast("bigint").alias("late_lines"))
 
 
 class SurveyStream:
-    """Runs the landing stream from ``source`` with state and progress under ``work``.
+    """Runs the landing stream from ``source`` with tables and progress under ``work``.
 
     ``source`` is a folder or glob of Parquet files of survey lines;
     ``work`` must be a shared folder (below ``spark.checkpoint.dir`` on a
@@ -108,111 +40,42 @@ class SurveyStream:
 
     def __init__(self, spark: SparkSession, source: str, work: str,
                  outputs: Iterable[str] = OUTPUTS, files_per_batch: int | None = None):
-        unknown = set(outputs) - set(OUTPUTS)
-        if unknown:
+        self.outputs = set(outputs)
+        if unknown := self.outputs - set(OUTPUTS):
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
-        self.spark = spark
-        self.source = source
-        self.work = work.rstrip("/")
-        self.outputs = tuple(o for o in OUTPUTS if o in set(outputs))
-        self.files_per_batch = files_per_batch
-
-    # Stored tables -----------------------------------------------------------
-
-    def _path(self, table: str) -> str:
-        return f"{self.work}/state/{table}"
+        if "profiles" in self.outputs:
+            self.outputs |= {"occupied", "allunits", "person"}
+        self.spark, self.source, self.work, self.files_per_batch = spark, source, work.rstrip("/"), files_per_batch
+        self.store = SurveyStore(spark, f"{self.work}/tables")
 
     def committed_versions(self) -> list[int]:
-        """Ids of the batches whose whole output is stored, ascending."""
-        try:
-            rows = self.spark.read.parquet(self._path("commits")).select("version").distinct().collect()
-        except Exception as error:  # no batch committed yet
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return []
-            raise
-        return sorted(r.version for r in rows)
-
-    def _read(self, table: str, versions: list[int]) -> DataFrame | None:
-        """A table as of the last of ``versions`` (merged) or over all of them (appended)."""
-        if table in MERGED:
-            versions = versions[-1:]
-        if not versions:
-            return None
-        df = self.spark.read.parquet(self._path(table))
-        return df.where(F.col("version").isin(versions)).drop("version")
+        """Numbers of the batches whose whole output is stored, ascending."""
+        return self.store.runs()
 
     def current(self, table: str) -> DataFrame:
         """The stored table as of the latest committed batch."""
-        df = self._read(table, self.committed_versions())
-        if df is None:
+        if not self.committed_versions():
             raise LookupError(f"no batch has been committed under {self.work}")
-        if table == "occupied":
-            return df.select(*OCCUPIED_COLUMNS, "week", "received_at", "versions")
-        if table == "allunits":
-            return df.select("CONTROL", "BORO", "week", "received_at", "versions")
+        df = self.store.read(table)
+        if table in ("occupied", "allunits"):
+            return df.drop("line_id", "file_name")
         return df
 
-    def _write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        (df.write.mode("overwrite").parquet(f"{self._path(table)}/version={batch_id}"))
-
-    # One micro-batch ---------------------------------------------------------
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of lines into the state as version ``batch_id``."""
-        versions = [v for v in self.committed_versions() if v < batch_id]
+        """Merge one batch of lines into the tables as run ``batch_id``, unless that is stored."""
+        if batch_id in self.committed_versions():
+            return
         batch = batch.persist()
         try:
-            deliveries = merge_deliveries(self._read("deliveries", versions), batch)
-            # Stored first and read back: later steps join the stored table,
-            # which also cuts the plan's lineage at this batch.
-            self._write("deliveries", deliveries, batch_id)
-            deliveries = self.spark.read.parquet(f"{self._path('deliveries')}/version={batch_id}")
-            parsed = sf.parse_lines(sf.data_lines(batch, deliveries)
-                                    .withColumn("kind", sf.file_kind(F.col("file_name"))))
-            first = parsed.where(F.col("delivery_rank") == 1).withColumn(
-                "week", sf.collection_week(F.col("file_name")))
-            self._process_outputs(first, versions, batch_id)
-            commit = self.spark.createDataFrame([(batch_id,)], "batch BIGINT")
-            self._write("commits", commit, batch_id)
+            change = self.store.apply(batch, batch_id, self.outputs)
+            if "profiles" in self.outputs:
+                survey = HousingSurvey.from_frames(change.read("occupied").select(*OCCUPIED_COLUMNS), change.read("allunits").select(*ALLUNITS_COLUMNS),
+                                                   change.read("person").select(*PERSON_COLUMNS))
+                change.replace("profiles", borough_profiles(survey))
+            change.commit()
         finally:
             batch.unpersist()
 
-    def _process_outputs(self, first: DataFrame, versions: list[int], batch_id: int) -> None:
-        wanted = set(self.outputs)
-        if "profiles" in wanted:
-            wanted |= {"occupied", "allunits", "person"}
-        if "occupied" in wanted:
-            records = sf.typed_records(first, "occupied", extra=("week", "received_at"))
-            previous = self._read("occupied", versions)
-            if previous is None:
-                previous = records.limit(0).withColumn("versions", F.lit(0).cast("bigint"))
-            merged = merge_latest(previous, records.select(*OCCUPIED_STATE), "CONTROL", VERSION_ORDER,
-                                  OCCUPIED_STATE)
-            self._write("occupied", merged, batch_id)
-        if "allunits" in wanted:
-            records = sf.typed_records(first, "allunits", extra=("week", "received_at"))
-            previous = self._read("allunits", versions)
-            if previous is None:
-                previous = records.limit(0).withColumn("versions", F.lit(0).cast("bigint"))
-            merged = merge_latest(previous, records.select(*ALLUNITS_STATE), "CONTROL", VERSION_ORDER,
-                                  ALLUNITS_STATE)
-            self._write("allunits", merged, batch_id)
-        if "person" in wanted:
-            self._write("person", sf.typed_records(first, "person"), batch_id)
-        if "quarantine" in wanted:
-            self._write("quarantine", sf.quarantine(first), batch_id)
-        if "arrivals" in wanted:
-            accepted = first.where(F.col("valid")).select("kind", "week", "received_at")
-            merged = _sum_counts(self._read("arrivals", versions), arrival_counts(accepted))
-            self._write("arrivals", merged, batch_id)
-        if "profiles" in wanted:
-            done = versions + [batch_id]
-            survey = HousingSurvey.from_frames(
-                self._read("occupied", done).select(*OCCUPIED_COLUMNS),
-                self._read("allunits", done).select("CONTROL", "BORO"),
-                self._read("person", done).select("CONTROL", "AGE_REC_P", "GENDER_P", "RACE_P"))
-            self._write("profiles", borough_profiles(survey), batch_id)
-
     # Running -----------------------------------------------------------------
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:

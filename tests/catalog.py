@@ -7,7 +7,7 @@ as views under their file names.
 
 from __future__ import annotations
 
-from microtab.plans import area_stats, ingest, linking, maps, profiles, streams
+from microtab.plans import area_stats, estimates, ingest, linking, maps, profiles, releases, streams
 
 CATALOG = [
     ("age_band_profile", area_stats.age_band_profile, area_stats.AGE_BAND_PROFILE_SQL),
@@ -17,6 +17,7 @@ CATALOG = [
     ("area_extended_means", area_stats.area_extended_means, area_stats.AREA_EXTENDED_MEANS_SQL),
     ("borough_card_lookup", profiles.borough_card_lookup, profiles.BOROUGH_CARD_LOOKUP_SQL),
     ("borough_summary_report", profiles.borough_summary_report, profiles.BOROUGH_SUMMARY_REPORT_SQL),
+    ("area_mean_errors", estimates.area_mean_errors, estimates.AREA_MEAN_ERRORS_SQL),
     ("category_counts", area_stats.category_counts, area_stats.CATEGORY_COUNTS_SQL),
     ("category_shares", area_stats.category_shares, area_stats.CATEGORY_SHARES_SQL),
     ("chart_means_export", area_stats.chart_means_export, area_stats.CHART_MEANS_EXPORT_SQL),
@@ -26,6 +27,7 @@ CATALOG = [
     ("clean_table_sink", linking.clean_table_sink, linking.CLEAN_TABLE_SINK_SQL),
     ("cleaning_audit", linking.cleaning_audit, linking.CLEANING_AUDIT_SQL),
     ("column_profile", linking.column_profile, linking.COLUMN_PROFILE_SQL),
+    ("correction_log", releases.correction_log, releases.CORRECTION_LOG_SQL),
     ("csv_scan", ingest.csv_scan, ingest.CSV_SCAN_SQL),
     ("dashboard_stats_export", profiles.dashboard_stats_export, profiles.DASHBOARD_STATS_EXPORT_SQL),
     ("decode_labels", linking.decode_labels_job, linking.DECODE_LABELS_SQL),
@@ -67,6 +69,7 @@ CATALOG = [
     ("race_crosstab", area_stats.race_crosstab, area_stats.RACE_CROSSTAB_SQL),
     ("recode_indicator", linking.recode_indicator, linking.RECODE_INDICATOR_SQL),
     ("redelivered_file_check", ingest.redelivered_file_check, ingest.REDELIVERED_FILE_CHECK_SQL),
+    ("release_history", releases.release_history, releases.RELEASE_HISTORY_SQL),
     ("rent_by_income_band", area_stats.rent_by_income_band, area_stats.RENT_BY_INCOME_BAND_SQL),
     ("rent_histogram_by_area", area_stats.rent_histogram_by_area, area_stats.RENT_HISTOGRAM_BY_AREA_SQL),
     ("rent_income_fit", area_stats.rent_income_fit, area_stats.RENT_INCOME_FIT_SQL),
@@ -77,6 +80,8 @@ CATALOG = [
     ("stream_arrival_counts", streams.stream_arrival_counts, streams.STREAM_ARRIVAL_COUNTS_SQL),
     ("stream_occupied_upsert", streams.stream_occupied_upsert, streams.STREAM_OCCUPIED_UPSERT_SQL),
     ("survey_file_ingest", ingest.survey_file_ingest, ingest.SURVEY_FILE_INGEST_SQL),
+    ("survey_release_build", releases.survey_release_build, releases.SURVEY_RELEASE_BUILD_SQL),
+    ("survey_tables_landing", ingest.survey_tables_landing, ingest.SURVEY_TABLES_LANDING_SQL),
     ("table_shape", linking.table_shape, linking.TABLE_SHAPE_SQL),
     ("tail_rows", linking.tail_rows, linking.TAIL_ROWS_SQL),
     ("top_rent_units_per_area", area_stats.top_rent_units_per_area, area_stats.TOP_RENT_UNITS_PER_AREA_SQL),

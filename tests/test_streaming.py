@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from microtab.functions.codebooks import OCCUPIED_COLUMNS
 from microtab.plans import ingest, streams
 from microtab.plans.profiles import borough_profiles
 from microtab.plans.survey import HousingSurvey
@@ -20,10 +21,10 @@ def folder_path(name: str) -> str:
 
 
 def batch_profiles(spark, folder: str, target: str):
-    ingest.ingest_survey_files(spark, folder, target)
-    tables = [spark.read.parquet(f"{target}/{name}") for name in ("occupied", "allunits", "person")]
+    store = ingest.land_survey_files(spark, folder, target)
+    tables = [store.read(name) for name in ("occupied", "allunits", "person")]
     survey = HousingSurvey.from_frames(
-        tables[0].drop("week", "received_at", "versions"), tables[1].select("CONTROL", "BORO"),
+        tables[0].select(*OCCUPIED_COLUMNS), tables[1].select("CONTROL", "BORO"),
         tables[2].select("CONTROL", "AGE_REC_P", "GENDER_P", "RACE_P"))
     return borough_profiles(survey)
 
