@@ -16,6 +16,7 @@ from microtab.functions.codebooks import (
     CHART_MEASURES, PROFILE_MEANS, PROFILE_METRICS, SCATTER_PAIRS, UNIT_MEASURES,
 )
 from microtab.operators import distribution as dist
+from microtab.operators.ranks import with_rank
 from microtab.operators.weighted import (
     EXACT, centred, comoment_aggs, mean_of, moment_aggs, pair_moments, pearson, sample_stddev_of,
     weighted_means,
@@ -358,6 +359,40 @@ SELECT BORO, count(*) AS n, CAST(median(RENT_AMOUNT) AS DOUBLE) AS median_rent
 FROM clean WHERE BORO IS NOT NULL AND RENT_AMOUNT IS NOT NULL GROUP BY BORO
 """)
 
+
+def rent_burden_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of their income households spend on rent in each borough, and how many are overburdened.
+
+    The burden is the yearly gross rent over the yearly income. The median is
+    exact: nearly every household has a burden of its own, so they are ranked
+    across tasks instead of being gathered by value.
+    """
+    homes = labelled(HousingSurvey(spark, folder).households).where("GRENT IS NOT NULL AND HHINC_REC1 IS NOT NULL")
+    paying = F.col("HHINC_REC1") > 0
+
+    def share_above(tenths: int) -> Column:
+        # In whole numbers, so that a burden of exactly the limit is not above it.
+        above = F.when(paying, (F.col("GRENT") * 120 > F.col("HHINC_REC1") * tenths).cast("double"))
+        return F.avg(above)
+
+    counts = homes.groupBy("BORO").agg(F.count("*").alias("units"), F.count(F.when(~paying, True)).alias("no_income"),
+                                       share_above(3).alias("burdened_share"), share_above(5).alias("severe_share"))
+    burdens = with_rank(homes.where(paying).select("BORO", (F.col("GRENT") * 12 / F.col("HHINC_REC1")).alias("burden")), "BORO", ["burden"])
+    middle = burdens.where("rank BETWEEN (size - 1) div 2 AND size div 2").groupBy("BORO").agg(F.avg("burden").alias("median_burden"))
+    return counts.join(middle, "BORO", "left")
+
+
+RENT_BURDEN_BY_AREA_SQL = with_clean("""
+, homes AS (SELECT DISTINCT CONTROL, BORO, GRENT, HHINC_REC1 FROM clean
+            WHERE BORO IS NOT NULL AND GRENT IS NOT NULL AND HHINC_REC1 IS NOT NULL),
+burdens AS (SELECT *, CASE WHEN HHINC_REC1 > 0 THEN 12 * GRENT / HHINC_REC1 END AS burden FROM homes)
+SELECT BORO, count(*) AS units, count(*) FILTER (burden IS NULL) AS no_income,
+       avg(CASE WHEN burden > 0.3 THEN 1.0 WHEN burden IS NOT NULL THEN 0.0 END) AS burdened_share,
+       avg(CASE WHEN burden > 0.5 THEN 1.0 WHEN burden IS NOT NULL THEN 0.0 END) AS severe_share,
+       median(burden) AS median_burden
+FROM burdens GROUP BY BORO
+""")
+
 QUANTILE_LEVELS = (0.25, 0.5, 0.75, 0.9)
 
 
@@ -520,11 +555,16 @@ FROM clean WHERE BORO IS NOT NULL AND HHINC_REC1 IS NOT NULL GROUP BY 1, 2
 """)
 
 
+def age_band() -> Column:
+    """First year of a person's ten-year age band; null without an age."""
+    return (F.col("AGE_REC_P") - F.pmod(F.col("AGE_REC_P"), F.lit(10))).cast("bigint")
+
+
 def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Persons per ten-year age band and gender in each borough, with shares."""
     survey = HousingSurvey(spark, folder)
     person = (survey.person.where(F.col("AGE_REC_P").isNotNull() & F.col("GENDER_P").isNotNull())
-              .withColumn("band_low", (F.col("AGE_REC_P") - F.pmod(F.col("AGE_REC_P"), F.lit(10))).cast("bigint")))
+              .withColumn("band_low", age_band()))
     weighted = labelled(survey.weighted(by=("band_low", "GENDER_P"), person=person))
     cells = weighted.groupBy("BORO", "band_low", "GENDER_P").agg(F.sum("persons").cast("bigint").alias("persons"))
     total = F.sum("persons").over(Window.partitionBy("BORO"))

@@ -7,7 +7,7 @@ as views under their file names.
 
 from __future__ import annotations
 
-from microtab.plans import area_stats, estimates, ingest, linking, maps, profiles, releases, streams
+from microtab.plans import area_stats, estimates, ingest, linking, maps, profiles, publishing, releases, streams
 
 CATALOG = [
     ("age_band_profile", area_stats.age_band_profile, area_stats.AGE_BAND_PROFILE_SQL),
@@ -65,11 +65,13 @@ CATALOG = [
     ("person_file_scan", ingest.person_file_scan, ingest.PERSON_FILE_SCAN_SQL),
     ("profile_json_sink", profiles.profile_json_sink, profiles.PROFILE_JSON_SINK_SQL),
     ("profile_lookup", profiles.profile_lookup, profiles.PROFILE_LOOKUP_SQL),
+    ("public_person_file", publishing.public_person_file, publishing.PUBLIC_PERSON_FILE_SQL),
     ("quarantine_bad_lines", ingest.quarantine_bad_lines, ingest.QUARANTINE_BAD_LINES_SQL),
     ("race_crosstab", area_stats.race_crosstab, area_stats.RACE_CROSSTAB_SQL),
     ("recode_indicator", linking.recode_indicator, linking.RECODE_INDICATOR_SQL),
     ("redelivered_file_check", ingest.redelivered_file_check, ingest.REDELIVERED_FILE_CHECK_SQL),
     ("release_history", releases.release_history, releases.RELEASE_HISTORY_SQL),
+    ("rent_burden_by_area", area_stats.rent_burden_by_area, area_stats.RENT_BURDEN_BY_AREA_SQL),
     ("rent_by_income_band", area_stats.rent_by_income_band, area_stats.RENT_BY_INCOME_BAND_SQL),
     ("rent_histogram_by_area", area_stats.rent_histogram_by_area, area_stats.RENT_HISTOGRAM_BY_AREA_SQL),
     ("rent_income_fit", area_stats.rent_income_fit, area_stats.RENT_INCOME_FIT_SQL),
