@@ -38,16 +38,6 @@ def link(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "CONTROL",
     return joined.select(*key_cols, *rest)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Meant for configuration-sized inputs (map layers, colour ramps). The
-    check reads at most ``max_rows + 1`` rows; a larger input is returned
-    unmarked, so Spark plans a shuffle join instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def link_units(occupied: DataFrame, allunits: DataFrame) -> DataFrame:
     """Occupied units joined to their unit-frame record (inner, on CONTROL)."""
     return link(occupied, allunits, "CONTROL")

@@ -77,15 +77,14 @@ AREA_EXTENDED_MEANS_SQL = with_extended("SELECT * FROM extended")
 def means_rollup_area(spark: SparkSession, folder: str) -> DataFrame:
     """The ten means per borough plus the same means over the whole city.
 
-    One aggregation with a rollup: borough groups and the grand total
-    (which includes rows with a null or unmapped borough).
+    The city's row adds up the few borough rows, those with a null or unmapped
+    borough included; it is there even if no row is.
     """
     measures = list(dict.fromkeys(m for _, m in PROFILE_MEANS))
-    rolled = (HousingSurvey(spark, folder).weighted()
-              .rollup("BORO").agg(*moment_aggs(measures), F.grouping_id().alias("__gid")))
-    kept = rolled.where((F.col("__gid") == 1) | F.col("BORO").isNotNull())
-    level = F.when(F.col("__gid") == 1, F.lit("ALL")).otherwise(F.col("BORO"))
-    return kept.select(level.alias("level"), *[mean_of(m).alias(name) for name, m in PROFILE_MEANS])
+    means = [mean_of(m).alias(name) for name, m in PROFILE_MEANS]
+    areas = keep_small(HousingSurvey(spark, folder).weighted().groupBy("BORO").agg(*moment_aggs(measures)))
+    return (labelled(areas).select(F.col("BORO").alias("level"), *means)
+            .unionByName(areas.agg(*moment_aggs(measures)).select(F.lit("ALL").alias("level"), *means)))
 
 
 MEANS_ROLLUP_AREA_SQL = with_extended("""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from microtab.functions.codebooks import PROFILE_METRICS
 from microtab.functions.colors import FALLBACK_PALETTE, interpolate, scaled_position
 from microtab.functions.formatting import fixed
-from microtab.operators.link import broadcast_if_small
 from microtab.plans.area_stats import borough_means, extent_of
 from microtab.plans.sql_common import with_extended
 from microtab.plans.survey import HousingSurvey
@@ -121,11 +120,10 @@ def layers_with_stops(layers: DataFrame, ramps: DataFrame) -> DataFrame:
 def choropleth(features: DataFrame, means: DataFrame, layers: DataFrame, ramps: DataFrame) -> DataFrame:
     """One row per (layer, feature): value, label, scaled position and fill colour.
 
-    Every layer is paired with every feature, which is the map itself; the
-    layer table is configuration and is broadcast only after its size is
-    checked. Values, bounds and palettes are small aggregated tables.
+    Every layer is paired with every feature, which is the map itself. Values,
+    bounds and palettes are small aggregated tables.
     """
-    config = broadcast_if_small(layers_with_stops(layers, ramps).select("layer_id", "metric", "stops"))
+    config = layers_with_stops(layers, ramps).select("layer_id", "metric", "stops")
     values = long_means(means).select(F.col("BORO").alias("__label"), F.col("metric").alias("__m"), "value")
     bounds = extent_of(means).select(F.col("metric").alias("__bm"), F.col("min_value").alias("lo"),
                                      F.col("max_value").alias("hi"))

@@ -1,10 +1,10 @@
 """Streaming jobs over the survey lines as they land.
 
 Each job runs :class:`microtab.streaming.survey_stream.SurveyStream` over a
-folder's ``survey_lines`` table, with state and progress in a new folder
-below the checkpoint root, processes everything that has landed and returns
-the stored table. Run against a landing folder that keeps receiving files,
-the same stream continues from its checkpoint on every start.
+folder's ``survey_lines`` table, processes everything that has landed and
+returns the stored table. ``work`` is where a stream keeps its tables and its
+progress: started again with the same one, it goes on from there. Without it a
+new folder below the checkpoint root is taken, and everything is read anew.
 """
 
 from __future__ import annotations
@@ -25,27 +25,27 @@ def survey_line_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/survey_lines.parque[t]"
 
 
-def run_stream(spark: SparkSession, folder: str, outputs: tuple[str, ...], name: str) -> SurveyStream:
-    stream = SurveyStream(spark, survey_line_source(folder), fresh_folder(spark, name), outputs)
+def run_stream(spark: SparkSession, folder: str, outputs: tuple[str, ...], name: str, work: str | None = None) -> SurveyStream:
+    stream = SurveyStream(spark, survey_line_source(folder), work or fresh_folder(spark, name), outputs)
     stream.run_available()
     return stream
 
 
-def stream_occupied_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_occupied_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Current occupied records kept by merging each landed batch by CONTROL."""
-    stream = run_stream(spark, folder, ("occupied", "quarantine"), "stream-occupied-upsert")
+    stream = run_stream(spark, folder, ("occupied", "quarantine"), "stream-occupied-upsert", work)
     return stream.current("occupied")
 
 
-def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_arrival_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Accepted lines per kind and collection week, late lines counted apart."""
-    stream = run_stream(spark, folder, ("arrivals",), "stream-arrival-counts")
+    stream = run_stream(spark, folder, ("arrivals",), "stream-arrival-counts", work)
     return stream.current("arrivals").select("kind", "week", "lines", "late_lines")
 
 
-def stream_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dashboard_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Borough profiles recomputed from the streamed, merged record kinds."""
-    stream = run_stream(spark, folder, ("profiles",), "stream-dashboard-refresh")
+    stream = run_stream(spark, folder, ("profiles",), "stream-dashboard-refresh", work)
     return stream.current("profiles")
 
 

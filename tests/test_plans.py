@@ -7,7 +7,7 @@ import io
 import os
 import re
 
-from microtab.plans import area_stats, linking, profiles
+from microtab.plans import area_stats, ingest, linking, profiles
 from microtab.plans.survey import HousingSurvey
 
 
@@ -64,3 +64,22 @@ def test_persons_of_a_very_large_unit_are_split(spark, medium_dir):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_first_and_last_rows_join_only_their_keys(spark):
+    for query in (linking.head_rows, linking.tail_rows):
+        text = plan_text(query(spark, small()))
+        assert text.count("PushedFilters: [In(CONTROL, [") == 3
+
+
+def test_each_line_is_split_once(spark):
+    for query in (ingest.csv_scan, ingest.person_file_scan, ingest.quarantine_bad_lines):
+        # The plan's tree names no expressions; the details below it list each one where it runs.
+        assert plan_text(query(spark, small())).count("regexp_extract_all") == 1
+
+
+def test_city_mean_without_rows(spark, tmp_path):
+    for name in ("occupied", "allunits", "person"):
+        spark.read.parquet(f"{small()}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    (row,) = area_stats.means_rollup_area(spark, str(tmp_path)).collect()
+    assert row.level == "ALL" and set(row[1:]) == {None}

@@ -97,3 +97,11 @@ def test_stream_counts_files_dated_long_before_others(spark, tmp_path):
         stream.run_available()
     counts = stream.current("arrivals").select("kind", "week", "lines", "late_lines")
     assert_matches_sql(counts, streams.STREAM_ARRIVAL_COUNTS_SQL, folder)
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, tmp_path):
+    work, folder = str(tmp_path / "work"), folder_path(SMALL)
+    first = streams.stream_occupied_upsert(spark, folder, work)
+    again = streams.stream_occupied_upsert(spark, folder, work)
+    assert_same_rows(first, again)
+    assert SurveyStream(spark, folder, work).committed_versions() == [0]
