@@ -124,7 +124,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     docs = with_row_name(docs)
     found = docs.select("row", "text").mapInArrow(runs, "inner long, outer long, row long, first int, last int")
-    several = found.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("inner")
+    # Counts are stored before they are joined: Spark then knows their size, and splits a hash that very many rows have.
+    several = save_table(found.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("inner"), "shared-hashes")
     left = save_table(found.join(several, "inner"), "shared-runs")
     run = F.struct("first", "last")
     kinds = save_table(left.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one")), "run-kinds")
@@ -133,7 +134,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     unsettled = kinds.join(mixed, "inner").select("one.*").groupBy("row").agg(F.collect_list(run).alias("open"))
     single = save_table(
         docs.dropDuplicates(["row"]).join(unsettled, "row").select("row", "text", "open").mapInArrow(suffixes, "hash long, row long, first int"), "suffixes")
-    twice = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    twice = save_table(single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-suffixes")
     by_itself = single.join(twice, "hash").select("row", F.struct("first", F.col("first").alias("last")).alias("run"))
     gone = save_table(whole.unionAll(by_itself).groupBy("row").agg(F.collect_list("run").alias("repeated")), "repeated-strings")
     judged = docs.join(gone, "row", "left").select("doc_id", without_strings("text", "repeated").alias("judged"))
