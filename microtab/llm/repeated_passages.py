@@ -101,10 +101,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = with_row_name(docs)
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), "row", "text")
     found = texts.mapInArrow(anchors, FOUND)
-    in_several = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash")
+    # Aggregates are stored before they are joined: Spark then knows their size, and splits a hash that very many rows have.
+    in_several = save_table(
+        found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash"), "anchor-hashes")
     shared = save_table(found.join(in_several, "hash").groupBy("row").agg(F.collect_set("at").alias("shared")), "shared-anchors")
     whole = save_table(texts.dropDuplicates(["row"]).join(shared, "row").select("doc_id", "row", "text", "shared").mapInArrow(passages, FOUND), "passages")
-    first = whole.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = save_table(whole.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "first-passages")
     gone = save_table(
         whole.join(first, "hash").where("doc_id > first").groupBy("row").agg(F.collect_list("at").alias("starts")), "repeated-passages")
     judged = docs.join(gone, "row", "left").select("doc_id", without_passages("text", "starts").alias("judged"))
