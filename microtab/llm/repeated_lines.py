@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.llm.corpus import ascii_lower, read_documents, text_key
+from microtab.llm.corpus import ascii_lower, read_documents, save_table, text_key
 
 BLANKS = " \t\n\x0b\x0c\r"
 #: A line is dropped if this many documents hold its key.
@@ -61,12 +61,12 @@ def line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first
     order = ["hash", "more", "doc_id", "text_hash", "pos"]
     spread = lines.where("hash IS NOT NULL").repartitionByRange(*order).sortWithinPartitions(*order)
     document = F.struct("doc_id", "text_hash")
-    common = (
+    # Stored before it is joined: Spark then knows its size, and splits a line that very many documents have.
+    common = save_table(
         spread.groupBy("hash", "more", "doc_id", "text_hash").agg(F.min("pos").alias("pos"))
         .groupBy("hash", "more")
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct(document.alias("document"), "pos")).alias("first"))
-        .where(F.col("documents") >= min_documents)
-    )
+        .where(F.col("documents") >= min_documents), "common-lines")
     stays = F.col("first").isNull()
     if keep_first:
         stays = stays | (F.struct(document.alias("document"), F.col("pos")) == F.col("first"))
