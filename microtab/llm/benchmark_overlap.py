@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.llm.corpus import read_documents
+from microtab.llm.corpus import read_documents, save_table
 from microtab.sources.tables import read_table
 
 #: Words in a pattern. An item with fewer words is one pattern.
@@ -122,7 +122,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "found", w
     and an item without words is never found; an item without an id counts for
     the spans alone. The benchmark is cut into shares by a hash of the item, so
     each search table has a bounded size however large the benchmark is; each
-    share is one more pass over the texts, in the same stage.
+    share is one more pass over the texts.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -131,6 +131,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "found", w
     for share in range(shares):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toLocalIterator()
         docs = docs.withColumn(into, _search_udf(searches((r[0], r[1]) for r in rows))(F.col("text"), F.col(into)))
+        if shares > 1:  # stored, so that driver and tasks hold the tables of one share at a time
+            docs = save_table(docs, "benchmark-found")
     return docs
 
 

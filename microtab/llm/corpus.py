@@ -55,7 +55,13 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds == 0
 
 
+def in_sample(wanted: int, of: int, key: str = "doc_id") -> Column:
+    """True for about ``wanted`` in ``of`` rows, by a hash of ``key``; exact to one part in 2**64, so it holds at any size."""
+    limit = min(wanted * 2**64 // max(1, of), 2**64 - 1) - 2**63
+    return F.xxhash64(F.lit("sample"), key) <= F.lit(limit)
+
+
 def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     """About ``rows`` rows of ``df`` chosen by a hash of ``key``, or all if there are fewer."""
-    share = rows / max(1, df.count())
-    return df if share >= 1 else df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(share * 1_000_000))
+    size = df.count()
+    return df if size <= rows else df.where(in_sample(rows, size, key))

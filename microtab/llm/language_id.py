@@ -12,16 +12,16 @@ and predicts every text where it lies.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from microtab.llm.corpus import held_out
+from microtab.llm.corpus import held_out, in_sample
 from microtab.sources.tables import read_table
 
 #: Labelled documents that the frequencies are counted in: about so many of all, and as many again dealt evenly to the languages.
@@ -36,7 +36,8 @@ TEMPERATURE = 4.0
 #: Distinct words whose score a task remembers.
 REMEMBERED = 200_000
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters and the marks written on them, such as the vowel signs of Hindi; fractions and circled digits are no letters.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 UNKNOWN = "und"
 
 
@@ -69,11 +70,13 @@ class LanguageModel:
 def _examples(known: DataFrame) -> DataFrame:
     """A bounded sample of ``known`` in which a rare language keeps its documents."""
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    shares = {lang: max(EXAMPLES / sum(sizes.values()), EXAMPLES / len(sizes) / n) for lang, n in sizes.items()}
-    if all(share >= 1 for share in shares.values()):
+    rows, chosen = sum(sizes.values()), F.lit(False)
+    if rows <= EXAMPLES:
         return known
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    return known.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    for lang, size in sizes.items():
+        wanted = max(EXAMPLES * size // rows, EXAMPLES // len(sizes))
+        chosen = chosen | ((F.col("lang") == lang) & in_sample(wanted, size))
+    return known.where(chosen)
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
@@ -109,7 +112,8 @@ def language_predictor(model: LanguageModel):
     """An Arrow UDF from text to the likeliest language and its probability.
 
     Null texts and texts without a letter are ``und`` with score 0, and so is
-    every text if the model knows no language.
+    every text if the model knows no language. Of equally likely languages the
+    first in sorted order is returned.
     """
     languages, words, ngrams, scores = model.languages, model.words, model.ngrams, model.scores
 

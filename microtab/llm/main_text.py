@@ -39,7 +39,11 @@ CONTAINERS = frozenset("body main article section div aside nav header footer fo
 #: Elements that end a block of text besides the containers.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre hr address figcaption caption summary legend fieldset".split())
 #: Elements and words in class, id or role that mark what is not the article.
-ASIDE = frozenset("nav aside footer form menu dialog".split())
+ASIDE = frozenset("nav aside footer menu dialog".split())
+#: Elements that a page has around or beside its article; a form that holds one is the page itself, and so is one with
+#: several paragraphs and most of the text.
+SECTIONS = frozenset("main article nav header footer aside".split())
+PAGE_PARAGRAPHS = 3
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead "
     "comment comments respond disqus cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login share sharing "
@@ -71,16 +75,30 @@ def _label(name: str, attributes: str, in_article: bool) -> str:
     return ".".join([name, *sorted({x for p in parts for x in p})]) + "!" * (aside and not exempt)
 
 
+@dataclass
+class Form:
+    """What a form holds, which tells one to fill in from one that some site frameworks wrap around the whole page."""
+
+    sections: int = 0
+    paragraphs: int = 0
+    size: int = 0
+
+    def is_page(self, page_size: int) -> bool:
+        return self.sections > 0 or self.paragraphs >= PAGE_PARAGRAPHS and self.size >= MAJORITY * page_size
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """Blocks of readable text in page order, each with the path of its container."""
     page, out, pieces = page or "", [], []
-    stack: list[tuple[str, str, bool]] = []  # element, path, and whether text in it is skipped
+    stack: list[tuple[str, str, bool, Form | None]] = []  # element, path, whether text in it is skipped, and the form around it
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not (stack and stack[-1][2]):
-            out.append(Block(stack[-1][1] if stack else "", text))
+            out.append((Block(stack[-1][1] if stack else "", text), form := stack[-1][3] if stack else None))
+            if form:
+                form.size += len(text)
 
     at = 0
     while at < len(page):
@@ -90,7 +108,8 @@ def blocks_of(page: str | None) -> list[Block]:
             break
         at, name = tag.end(), (tag["name"] or "").lower()
         if name in RAW or name == "head":
-            if not tag["end"] and name != "head":
+            closed = name == "svg" and (tag["attributes"] or "").endswith("/")
+            if not tag["end"] and name != "head" and not closed:
                 close = re.compile(f"</{name}", re.I).search(page, at)
                 at = page.find(">", close.end()) + 1 or len(page) if close else len(page)
         elif name == "br":
@@ -104,12 +123,19 @@ def blocks_of(page: str | None) -> list[Block]:
                 around = {x[0] for x in stack}
                 label = _label(name, tag["attributes"], "article" in around)
                 aside = name in ASIDE or name == "header" and around.isdisjoint(("article", "main"))
-                path, skipped = (f"{stack[-1][1]}>{label}", stack[-1][2]) if stack else (label, False)
-                stack.append((name, path, name != "body" and (skipped or aside)))
+                path, skipped, form = (f"{stack[-1][1]}>{label}", *stack[-1][2:]) if stack else (label, False, None)
+                if form and name in SECTIONS:
+                    form.sections += 1
+                if name == "form":
+                    form = form or Form()
+                stack.append((name, path, name != "body" and (skipped or aside), form))
         elif name in BLOCKS:
             end_block()
+            if name == "p" and not tag["end"] and stack and stack[-1][3]:
+                stack[-1][3].paragraphs += 1
     end_block()
-    return out
+    size = sum(len(block.text) for block, _ in out)
+    return [block for block, form in out if form is None or form.is_page(size)]
 
 
 def _inside(path: str, place: str) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from microtab.llm import language_id, toxicity
+from microtab.llm.corpus import in_sample
 
 
 def test_language_of_held_out_rows(spark, medium_dir):
@@ -19,6 +20,20 @@ def test_a_rare_language_is_learned(spark, monkeypatch):
     assert language_id.train_language_model(docs).languages == ["en", "fi"]
 
 
+def test_samples_keep_their_share_at_any_size(spark):
+    ids = spark.range(200_000).withColumnRenamed("id", "doc_id")
+    assert 1800 < ids.where(in_sample(2_000, 200_000)).count() < 2200
+    assert ids.where(in_sample(5, 5)).count() == 200_000
+    # Of 20 billion rows the hashes below the limit are the same share, far less than a millionth.
+    limit = 10_000 * 2**64 // 20_000_000_000
+    assert abs(limit / 2**64 * 20_000_000_000 - 10_000) < 1
+    assert str(limit - 2**63) in str(in_sample(10_000, 20_000_000_000))
+
+
+def test_letters_with_marks_are_words_and_numbers_are_not():
+    assert language_id.WORD.findall("½ ² ① 12 हिन्दी, e\u0301t\u0301 x_y") == ["हिन्दी", "e\u0301t\u0301", "x", "y"]
+
+
 def test_toxicity_of_held_out_rows(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet").where("toxic IS NOT NULL")
     found = toxicity.toxicity_report(spark, medium_dir).where("held_out").join(labels, "doc_id")

@@ -55,6 +55,19 @@ def test_all_parts_of_an_article(spark):
     assert got["prose"] == long.replace("%d", "1").strip() + "\nOne more" and got["list"].startswith("Things\nItem 0")
 
 
+def test_self_closing_drawings_and_page_wide_forms():
+    # Pages made up for the test.
+    def text(page):
+        return [b.text for b in main_text.blocks_of(page)]
+
+    assert text("<body><p>One <svg/> two</p><p>three <svg class='x' />four <svg><text>no</text></svg></p>") == ["One two", "three four"]
+    article = "<h1>Head</h1><p>One.</p><p>Two.</p><p>Three.</p>"
+    assert text(f"<body><form id='page'><header>Site</header><article>{article}</article></form>") == ["Head", "One.", "Two.", "Three."]
+    assert text(f"<body><form id='page'><div>{article}</div></form>") == ["Head", "One.", "Two.", "Three."]
+    assert text(f"<body><div>{article}</div><form><p>Your name<p>Your letter</form>") == ["Head", "One.", "Two.", "Three."]
+    assert text("<body><form><p>Name</p><p>Password</p></form>") == []
+
+
 def test_pages_table(spark, medium_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{medium_dir}/pages.parquet").collect()}
     for r in main_text.main_text_report(spark, medium_dir).collect():
