@@ -23,17 +23,3 @@ def latest_per_key(records: DataFrame, key: str, order: Sequence[str], columns:
     versions = F.sum(counted) if counted else F.count(F.lit(1))
     return (records.groupBy(key).agg(best.alias("__best"), versions.cast("bigint").alias(count_name))
             .select(key, *[F.col(f"__best.{c}").alias(c) for c in payload], count_name))
-
-
-def merge_latest(current: DataFrame, updates: DataFrame, key: str, order: Sequence[str],
-                 columns: Sequence[str], count_name: str = "versions") -> DataFrame:
-    """Upsert ``updates`` into ``current``: per key the greatest version wins.
-
-    Both inputs carry ``columns`` (key, values and ordering columns);
-    ``current`` also carries ``count_name``. Inserting a new key and
-    updating an existing one are the same rule, so merging batch by batch
-    gives the same table as one merge of everything.
-    """
-    fresh = updates.select(*columns, F.lit(1).cast("bigint").alias(count_name))
-    both = current.select(*columns, count_name).unionByName(fresh)
-    return latest_per_key(both, key, order, columns, count_name, counted=count_name)

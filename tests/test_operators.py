@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from microtab.functions.codebooks import BOROUGH_LABELS, clean_predicate, decode, recode_yes_no
 from microtab.functions.colors import interpolate, scaled_position
 from microtab.functions.formatting import fixed, fixed_or, percent_entries
-from microtab.operators.upsert import latest_per_key, merge_latest
+from microtab.operators.upsert import latest_per_key
 from microtab.sources import survey_files as sf
 
 LINE_SCHEMA = "line_id long, file_name string, line_no long, line string, received_at timestamp"
@@ -89,7 +89,8 @@ def test_merging_in_batches_equals_one_merge(spark, records, parts):
     for i in range(parts):
         chunk = records[i::parts]
         if chunk:
-            current = merge_latest(current, spark.createDataFrame(chunk, schema), "k", ("week", "line"), columns)
+            fresh = spark.createDataFrame(chunk, schema).withColumn("versions", F.lit(1).cast("bigint"))
+            current = latest_per_key(current.select(*columns, "versions").unionByName(fresh), "k", ("week", "line"), columns, counted="versions")
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, everything.collect()))
 
 
