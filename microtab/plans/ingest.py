@@ -6,6 +6,7 @@ share the parsing rules of :mod:`microtab.sources.survey_files`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from microtab.functions.codebooks import LINKED_COLUMNS, OCCUPIED_COLUMNS
 from microtab.session import fresh_folder
 from microtab.sources import survey_files as sf
-from microtab.sources.survey_store import SurveyStore
+from microtab.sources.survey_store import MERGED, SurveyStore
 from microtab.sources.tables import read_table
 
 
@@ -72,30 +73,31 @@ def redelivered_file_check(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("least_present") == F.col("deliveries")).alias("identical")))
 
 
-def land_survey_files(spark: SparkSession, folder: str, target: str) -> SurveyStore:
+def land_survey_files(spark: SparkSession, folder: str, target: str, tables: Iterable[str] = MERGED) -> SurveyStore:
     """Job: land what is new in the survey files of ``folder`` in the tables below ``target``.
 
     The first run lands everything, later runs the lines delivered since. A run
     that stops halfway leaves the tables as they were; the next makes up for it.
+    Every run must keep the same merged ``tables``.
     """
     store = SurveyStore(spark, target)
-    store.land(survey_lines(spark, folder))
+    store.land(survey_lines(spark, folder), tables)
     return store
 
 
-def landed(spark: SparkSession, folder: str) -> SurveyStore:
+def landed(spark: SparkSession, folder: str, *tables: str) -> SurveyStore:
     """The survey files of ``folder``, landed in new tables below the checkpoint root."""
-    return land_survey_files(spark, folder, fresh_folder(spark, "survey-tables"))
+    return land_survey_files(spark, folder, fresh_folder(spark, "survey-tables"), tables)
 
 
 def unit_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Original and corrected occupied records merged into one stored record per unit."""
-    return landed(spark, folder).read("occupied").select(*OCCUPIED_COLUMNS, "week", "received_at", "versions")
+    return landed(spark, folder, "occupied").read("occupied").select(*OCCUPIED_COLUMNS, "week", "received_at", "versions")
 
 
 def survey_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the four tables that landing leaves behind: units, unit frame, persons and rejected lines."""
-    store, parts = landed(spark, folder), []
+    store, parts = landed(spark, folder, "occupied", "allunits"), []
     for table in ("occupied", "allunits", "person", "quarantine"):
         rows = store.read(table)
         columns = {c: F.col(c) if c in rows.columns else F.lit(None).cast("long") for c in LINKED_COLUMNS}
@@ -119,7 +121,7 @@ def landing_summary(store: SurveyStore) -> DataFrame:
 
 def survey_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What landing the survey files yields per kind (first deliveries only)."""
-    return landing_summary(landed(spark, folder))
+    return landing_summary(landed(spark, folder, "occupied", "allunits"))
 
 
 # ---------------------------------------------------------------------------

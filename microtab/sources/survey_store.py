@@ -95,13 +95,17 @@ def typed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
                          F.when(~F.col("valid"), F.col("line")).alias("line"), *bound, place.alias("place")).where("place IS NOT NULL")
 
 
+#: Tables that each run merges into; persons and quarantine only grow.
+MERGED = ("occupied", "allunits", "arrivals")
+
+
 class SurveyStore(TableStore):
     """Survey tables below ``folder``, merged from raw lines."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder, SCHEMAS, buckets)
 
-    def apply(self, lines: DataFrame, run: int | None = None, tables: Iterable[str] = ("occupied", "allunits", "arrivals")) -> StoreRun:
+    def apply(self, lines: DataFrame, run: int | None = None, tables: Iterable[str] = MERGED) -> StoreRun:
         """Merge ``lines`` into the tables, to be committed by the caller.
 
         Runs take the lines in the order of line_id, each line once. ``tables``
@@ -121,7 +125,7 @@ class SurveyStore(TableStore):
             change.replace("arrivals", combine_arrivals(change.read("arrivals").unionByName(counts)))
         return change
 
-    def land(self, lines: DataFrame) -> int:
+    def land(self, lines: DataFrame, tables: Iterable[str] = MERGED) -> int:
         """Land those of ``lines`` that are newer than all landed before; returns the number of the run.
 
         Line ids grow with delivery, so the lines already landed are those up to
@@ -130,7 +134,7 @@ class SurveyStore(TableStore):
         """
         last = self.read("progress").agg(F.max("line_id")).first()[0]
         fresh = lines if last is None else lines.where(F.col("line_id") > last)
-        change = self.apply(fresh)
+        change = self.apply(fresh, tables=tables)
         landed = fresh.select("line_id").unionByName(self.read("progress"))
         change.replace("progress", landed.agg(F.max("line_id").alias("line_id")).where("line_id IS NOT NULL"))
         change.commit()
