@@ -10,7 +10,8 @@ from microtab.llm.corpus import save_table
 
 def _hooked(links: DataFrame, keep_larger: bool) -> DataFrame:
     """Link the neighbours of each node to the smallest of them and the node."""
-    least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Stored before it is joined: Spark then knows its size, and splits a node that very many links have.
+    least = save_table(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
     hooked = links.join(least, "a").where("b > a" if keep_larger else "b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not keep_larger:
         hooked = hooked.unionAll(least.select("a", F.col("least").alias("b")))

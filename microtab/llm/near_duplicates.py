@@ -116,22 +116,45 @@ def _may_link(a: str, b: str) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose full sets are similar enough."""
+    """The pairs (a, b) of classes whose full sets are similar enough."""
     both = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
     )
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * SIMILARITY).select("a", "b")
 
 
+def _best_shared(rows: DataFrame, name: str, *more: str) -> DataFrame:
+    """The row of each bucket with the smallest part of shingles to itself, stored so that Spark can split its join with a large bucket."""
+    order = F.struct(-F.col("n_shared") / F.col("n_shingles"), F.col("node"))
+    return save_table(rows.groupBy("key").agg(F.min_by(F.struct("node", "n_shingles", "n_shared", *more), order).alias("hub")), name)
+
+
 def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of the buckets that hold several components, each with its own and with the bucket's largest."""
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n_shingles", "n_shared", F.coalesce("component", "doc_id").alias("component"))
+    placed = buckets.join(groups, "node", "left").select("key", "node", "n_shingles", "n_shared", F.coalesce("component", "node").alias("component"))
     largest = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    return save_table(placed.join(largest.drop("components"), "key"), "open-buckets")
+    return save_table(placed.join(save_table(largest.drop("components"), "largest-components"), "key"), "open-buckets")
+
+
+def _met_in_buckets(able: DataFrame) -> DataFrame:
+    """Pairs (a, b) of rows in different components of a bucket that may have enough frequent shingles in common.
+
+    What both rows have besides may be a third of the common part at most, at a
+    similarity of 75. So one of the two has half of that or less. Pages that
+    share a template but differ in more meet no one of their kind.
+    """
+    able = able.withColumn("close", (F.col("n_shingles") - F.col("n_shared")) * 2 * SIMILARITY <= F.col("n_shared") * (100 - SIMILARITY))
+    able = able.withColumn("stray", F.col("component") != F.col("largest"))
+    # Two rows may share many keys; only the smallest of them brings the pair.
+    same = ((F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b")
+            & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")))
+    once = ~(F.col("b.stray") & F.col("b.close")) | (F.col("a.node") < F.col("b.node"))
+    near = able.where("stray AND close").alias("a").join(able.alias("b"), same & once)
+    far = able.where("stray AND NOT close").alias("a").join(able.where("close AND NOT stray").alias("b"), same)
+    return near.select("a.node", F.col("b.node").alias("other")).unionAll(far.select("a.node", F.col("b.node").alias("other"))).toDF("a", "b")
 
 
 def _open_pairs(open_rows: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,85 +167,81 @@ def _open_pairs(open_rows: DataFrame, classes: DataFrame, sets: DataFrame) -> Da
     both rows, in order of frequency: behind it must come as many as a link
     needs beside the frequent ones. A rare shingle brings few pairs.
     """
-    rows = open_rows.select("doc_id", "component").distinct()
-    shingles = sets.join(rows, "doc_id").select("doc_id", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = open_rows.select("node", "component").distinct()
+    shingles = sets.join(rows, "node").select("node", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    counts = save_table(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle-counts")
     rare = F.col("n") <= RARE
     ranked = save_table(
-        shingles.join(counts, "shingle").groupBy("doc_id", "component", "n_shingles")
+        shingles.join(counts, "shingle").groupBy("node", "component", "n_shingles")
         .agg(F.count_if(~rare).alias("n_frequent"), F.sort_array(F.collect_list(F.when(rare, F.struct("n", "shingle")))).alias("rare"))
         .withColumn("n_shared", F.col("n_frequent") + F.size("rare")).where(F.col("n_shared") * 100 >= F.col("n_shingles") * SIMILARITY), "ranked-shingles")
 
     needed = F.greatest(F.ceil(F.col("n_shingles") * SIMILARITY / 100) - F.col("n_frequent"), F.lit(1))
-    first = ranked.select("doc_id", "component", "n_shingles", "n_shared", F.explode(F.slice("rare", F.lit(1), (F.size("rare") - needed + 1).cast("int"))).alias("at"))
-    first = first.select("doc_id", "component", "n_shingles", "n_shared", "at.shingle")
+    first = ranked.select("node", "component", "n_shingles", "n_shared", F.explode(F.slice("rare", F.lit(1), (F.size("rare") - needed + 1).cast("int"))).alias("at"))
+    first = first.select("node", "component", "n_shingles", "n_shared", "at.shingle")
     by_shingle = first.alias("a").join(
-        first.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-        & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
+        first.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
-    # Two rows may share many keys; only the smallest of them brings the pair.
-    able = ranked.where(F.col("n_frequent") * 100 >= F.col("n_shingles") * SIMILARITY).select("doc_id", F.col("n_frequent").alias("n_shared"))
-    able = open_rows.drop("n_shared").join(able, "doc_id").join(classes.select("doc_id", _keys(F.col("signature")).alias("keys")), "doc_id")
-    a, b = able.where("component <> largest").alias("a"), able.alias("b")
-    by_bucket = a.join(
-        b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-        & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))) & _may_link("a", "b")
-        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")))
-    ids = F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
-    return by_shingle.select(*ids).unionAll(by_bucket.select(*ids)).distinct()
+    able = ranked.where(F.col("n_frequent") * 100 >= F.col("n_shingles") * SIMILARITY).select("node", F.col("n_frequent").alias("n_shared"))
+    able = open_rows.drop("n_shared").join(able, "node").join(classes.select("node", _keys(F.col("signature")).alias("keys")), "node")
+    return by_shingle.unionAll(_met_in_buckets(able)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Return doc_id, text_hash, n_shingles and component_id for each row of ``docs``.
+    """Return doc_id, text_hash, n_shingles, component_id and stands for each row of ``docs``.
 
     component_id is the smallest doc_id that links lead to, the row's own
     included. A text without words is linked with nothing, nor is a row
     without doc_id, whose component_id is null. Rows that share a doc_id but
-    not the text each get the group of their own text.
+    not the text each get the group of their own text. ``stands`` is true for
+    one text of each group, which is of the document component_id.
     """
     sketches = save_table(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*"), "sketches")
     same_set = ["n_shingles", "sum", "xor"]
+    # A class is numbered as it is stored; from then on the number is its name.
     classes = save_table(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
-        .agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("first")).select(*same_set, "first.*"), "classes")
-    keyed = classes.select("doc_id", "n_shingles", F.explode(_keys(F.col("signature"))).alias("key"))
-    several = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
+        .agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("first"))
+        .select(F.monotonically_increasing_id().alias("node"), *same_set, "first.*"), "classes")
+    keyed = classes.select("node", "n_shingles", F.explode(_keys(F.col("signature"))).alias("key"))
+    several = save_table(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key"), "shared-keys")
     met = save_table(keyed.join(several, "key"), "buckets")
-    involved = classes.join(met.select("doc_id").distinct(), "doc_id").select("doc_id", "text_hash")
+    involved = classes.join(met.select("node").distinct(), "node").select("doc_id", "text_hash", "node")
     sets = save_table(
-        docs.withColumn("text_hash", F.xxhash64("text")).join(involved, ["doc_id", "text_hash"], "left_semi")
-        .select("doc_id", "text").dropDuplicates(["doc_id"]).select("doc_id", full_set("text").alias("shingles")), "shingle-sets")
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(involved, ["doc_id", "text_hash"])
+        .select("node", "text").dropDuplicates(["node"]).select("node", full_set("text").alias("shingles")), "shingle-sets")
     alone = (
-        sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+        sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
     )
     buckets = save_table(
-        met.join(alone, "doc_id", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+        met.join(alone, "node", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
         .where(F.col("n_shared") * 100 >= F.col("n_shingles") * SIMILARITY), "linkable")
-    member = F.struct("doc_id", "n_shingles", "n_shared")
-    hubs = buckets.groupBy("key").agg(F.max_by(member, F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))).alias("hub"))
-    first = buckets.alias("own").join(hubs.select(F.col("key").alias("hub_key"), "hub"), F.col("key") == F.col("hub_key"))
-    first = first.where(F.col("own.doc_id") != F.col("hub.doc_id")).where(_may_link("own", "hub"))
-    links = save_table(_confirmed(first.select(F.col("own.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "hub-links")
+    first = buckets.alias("own").join(_best_shared(buckets, "hubs").alias("best"), F.col("own.key") == F.col("best.key"))
+    first = first.where(F.col("own.node") != F.col("hub.node")).where(_may_link("own", "hub"))
+    links = save_table(_confirmed(first.select(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).distinct(), sets), "hub-links")
     groups = connected_components(links)
 
     # Rows outside their bucket's largest component meet the best of their own kind before they meet all others.
     open_rows = _unsettled(buckets, groups)
-    strays = open_rows.where("component <> largest").groupBy("key").agg(
-        F.max_by(F.struct("doc_id", "n_shingles", "n_shared", "component"), F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))).alias("hub"))
-    second = open_rows.alias("own").join(strays.select(F.col("key").alias("hub_key"), "hub"), F.col("key") == F.col("hub_key"))
+    strays = _best_shared(open_rows.where("component <> largest"), "stray-hubs", "component")
+    second = open_rows.alias("own").join(strays.alias("best"), F.col("own.key") == F.col("best.key"))
     second = second.where(F.col("own.component") != F.col("hub.component")).where(_may_link("own", "hub"))
-    links = links.unionAll(save_table(_confirmed(second.select(F.col("own.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), sets), "stray-links"))
+    links = links.unionAll(save_table(_confirmed(second.select(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).distinct(), sets), "stray-links"))
     groups = connected_components(links)
 
     more = save_table(_confirmed(_open_pairs(_unsettled(buckets, groups), classes, sets), sets), "other-links")
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
-    of_class = classes.select(*same_set, F.col("doc_id").alias("node")).join(groups, "node", "left").select(
-        *same_set, F.coalesce("component", "node").alias("component"))
+    placed = save_table(classes.join(groups, "node", "left").select(*same_set, "doc_id", "text_hash", F.coalesce("component", "node").alias("component")), "placed-classes")
+    firsts = save_table(placed.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")), "first-texts")
+    of_class = placed.join(firsts, "component").select(*same_set, "first")
+    linked = F.col("doc_id").isNotNull() & F.col("first").isNotNull()
     return sketches.join(of_class, same_set, "left").select(
-        "doc_id", "text_hash", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~linked | (F.struct("doc_id", "text_hash") == F.col("first"))).alias("stands"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,26 @@ def test_built_copies_of_every_similarity(spark, monkeypatch, rare):
     assert near.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_have_their_own_links(spark):
+    # Made-up texts: the second text of document 2 is close to document 1, its first one to document 5 only.
+    one, two = ([f"{x}{i}" for i in range(60)] for x in "ab")
+    docs = [(1, one), (2, [*two, "z"]), (2, [*one, "z"]), (5, two), (7, ["q"] * 9), (8, [*two, "y"]), (8, [*two, "x"])]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string")
+    groups = near.near_duplicate_groups(df).collect()
+    assert sorted((r.doc_id, r.component_id, r.stands) for r in groups) == [
+        (1, 1, True), (2, 1, False), (2, 2, True), (5, 2, False), (7, 7, True), (8, 2, False), (8, 2, False)]
+
+
+def test_pages_of_one_template_do_not_all_meet(spark):
+    # Rows of one bucket, made up for the test: 80 of 100 shingles are the template's, so no two are similar enough.
+    def pairs(own):
+        able = spark.range(3000).selectExpr("id AS node", "1L AS key", "100L AS n_shingles", f"100L - {own} AS n_shared", "id AS component", "2999L AS largest", "array(1L) AS keys")
+        return near._met_in_buckets(able.where("node < 40" if own < 20 else "true"))
+
+    assert pairs(20).count() == 0
+    assert pairs(14).count() == 40 * 39 // 2
+
+
 def test_odd_tables_keep_every_row(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "odd")
     rows = near.near_duplicate_report(spark, folder)
