@@ -40,6 +40,8 @@ REACH = 64
 #: Bytes that decide how small the hash of a position is.
 CONTEXT = 16
 INNER = DEPTH - REACH + 1
+#: A row's name: hashes of its id, and of id and text. Of many billions of rows, some pair would share a single one.
+ROW = ("id", "row")
 
 
 def anchors_of(part: Slice, stretches: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,9 +76,9 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(stretches.hashes(anchor[first], anchor[first] + INNER).view(np.int64)),
                  pa.array(stretches.hashes(begins[first], begins[last] + DEPTH).view(np.int64)),
-                 batch["row"].take(pa.array(texts[first] + part.first)),
+                 *(batch[name].take(pa.array(texts[first] + part.first)) for name in ROW),
                  pa.array((begins[first] - base).astype(np.int32)), pa.array((begins[last] - base).astype(np.int32))],
-                ["inner", "outer", "row", "first", "last"])
+                ["inner", "outer", *ROW, "first", "last"])
 
 
 def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,15 +87,16 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch["text"]):
             stretches = Stretches(BYTE_VALUES[part.data])
             own = batch["open"].slice(part.first, len(part))
-            first, last = (own.flatten().field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+            first, last, inner = (own.flatten().field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1, 2))
             texts = np.repeat(np.arange(len(part)), own.value_lengths().to_numpy(zero_copy_only=False))
             counts = last - first + 1
             begins = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
             texts = np.repeat(texts, counts)
             at = begins + part.offsets[texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(stretches.hashes(at, at + DEPTH).view(np.int64)), batch["row"].take(pa.array(texts + part.first)), pa.array(begins.astype(np.int32))],
-                ["hash", "row", "first"])
+                [pa.array(np.repeat(inner, counts)), pa.array(stretches.hashes(at, at + DEPTH).view(np.int64)),
+                 *(batch[name].take(pa.array(texts + part.first)) for name in ROW), pa.array(begins.astype(np.int32))],
+                ["inner", "hash", *ROW, "first"])
 
 
 @F.arrow_udf(StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType()))
@@ -122,22 +125,23 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     came. A row that occurs twice is two texts. What is kept is bytes, as a
     string may begin or end within a character. A null text is empty.
     """
-    docs = with_row_name(docs)
-    found = docs.select("row", "text").mapInArrow(runs, "inner long, outer long, row long, first int, last int")
+    docs = with_row_name(docs).withColumn("id", F.xxhash64("doc_id"))
+    found = docs.select(*ROW, "text").mapInArrow(runs, "inner long, outer long, id long, row long, first int, last int")
     # Counts are stored before they are joined: Spark then knows their size, and splits a hash that very many rows have.
     several = save_table(found.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("inner"), "shared-hashes")
     left = save_table(found.join(several, "inner"), "shared-runs")
     run = F.struct("first", "last")
-    kinds = save_table(left.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one")), "run-kinds")
-    whole = left.join(kinds.where("n > 1").select("inner", "outer"), ["inner", "outer"]).select("row", run.alias("run"))
+    kinds = save_table(left.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ROW, "first", "last")).alias("one")), "run-kinds")
+    whole = left.join(kinds.where("n > 1").select("inner", "outer"), ["inner", "outer"]).select(*ROW, run.alias("run"))
     mixed = kinds.groupBy("inner").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("inner")
-    unsettled = kinds.join(mixed, "inner").select("one.*").groupBy("row").agg(F.collect_list(run).alias("open"))
+    unsettled = kinds.join(mixed, "inner").select("inner", "one.*").groupBy(*ROW).agg(F.collect_list(F.struct("first", "last", "inner")).alias("open"))
     single = save_table(
-        docs.dropDuplicates(["row"]).join(unsettled, "row").select("row", "text", "open").mapInArrow(suffixes, "hash long, row long, first int"), "suffixes")
-    twice = save_table(single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-suffixes")
-    by_itself = single.join(twice, "hash").select("row", F.struct("first", F.col("first").alias("last")).alias("run"))
-    gone = save_table(whole.unionAll(by_itself).groupBy("row").agg(F.collect_list("run").alias("repeated")), "repeated-strings")
-    judged = docs.join(gone, "row", "left").select("doc_id", without_strings("text", "repeated").alias("judged"))
+        docs.dropDuplicates(ROW).join(unsettled, [*ROW]).select(*ROW, "text", "open")
+        .mapInArrow(suffixes, "inner long, hash long, id long, row long, first int"), "suffixes")
+    twice = save_table(single.groupBy("inner", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("inner", "hash"), "repeated-suffixes")
+    by_itself = single.join(twice, ["inner", "hash"]).select(*ROW, F.struct("first", F.col("first").alias("last")).alias("run"))
+    gone = save_table(whole.unionAll(by_itself).groupBy(*ROW).agg(F.collect_list("run").alias("repeated")), "repeated-strings")
+    judged = docs.join(gone, [*ROW], "left").select("doc_id", without_strings("text", "repeated").alias("judged"))
     return judged.select("doc_id", "judged.*")
 
 

@@ -98,18 +98,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     does not matter in which order they go. A null doc_id is smaller than no
     other. Null and short texts lose nothing.
     """
-    docs = with_row_name(docs)
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), "row", "text")
-    found = texts.mapInArrow(anchors, FOUND)
+    given = with_row_name(docs).withColumnRenamed("doc_id", "given_id")
+    texts = given.select("given_id", F.coalesce("given_id", F.lit(NO_ID)).cast("long").alias("doc_id"), "row", "text")
+    row = ["doc_id", "row"]  # a name of two parts: of many billions of rows, some pair would share a single hash
+    found = texts.select(*row, "text").mapInArrow(anchors, FOUND)
     # Aggregates are stored before they are joined: Spark then knows their size, and splits a hash that very many rows have.
     in_several = save_table(
         found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash"), "anchor-hashes")
-    shared = save_table(found.join(in_several, "hash").groupBy("row").agg(F.collect_set("at").alias("shared")), "shared-anchors")
-    whole = save_table(texts.dropDuplicates(["row"]).join(shared, "row").select("doc_id", "row", "text", "shared").mapInArrow(passages, FOUND), "passages")
+    shared = save_table(found.join(in_several, "hash").groupBy(*row).agg(F.collect_set("at").alias("shared")), "shared-anchors")
+    whole = save_table(texts.dropDuplicates(row).join(shared, row).select(*row, "text", "shared").mapInArrow(passages, FOUND), "passages")
     first = save_table(whole.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "first-passages")
     gone = save_table(
-        whole.join(first, "hash").where("doc_id > first").groupBy("row").agg(F.collect_list("at").alias("starts")), "repeated-passages")
-    judged = docs.join(gone, "row", "left").select("doc_id", without_passages("text", "starts").alias("judged"))
+        whole.join(first, "hash").where("doc_id > first").groupBy(*row).agg(F.collect_list("at").alias("starts")), "repeated-passages")
+    judged = texts.join(gone, row, "left").select(F.col("given_id").alias("doc_id"), without_passages("text", "starts").alias("judged"))
     return judged.select("doc_id", "judged.*")
 
 

@@ -85,3 +85,15 @@ def test_odd_and_empty_tables(spark, small_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert passages.repeated_passage_report(spark, folder).count() == strings.repeated_string_report(spark, folder).count() == docs.count()
     assert passages.remove_repeated_passages(docs.limit(0)).count() == strings.remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_rows_whose_short_names_clash_keep_their_own_spans(spark, monkeypatch):
+    rng = random.Random(4)
+    shared, docs = " ".join(f"w{rng.randrange(900)}" for _ in range(120)), []
+    for i in range(6):  # made-up texts, of which two in three hold the passage, each at another place
+        docs.append((i, " ".join(f"v{rng.randrange(900)}" for _ in range(20 * i)) + (f" {shared} end{i}" if i % 3 else "")))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    for module in (strings, passages):
+        monkeypatch.setattr(module, "with_row_name", lambda d: d.selectExpr("doc_id", "text", "1L AS row"))
+    assert {r.doc_id: r.n_removed for r in strings.remove_repeated_strings(df).collect()} == {r[0]: r[2] for r in brute_strings(docs)}
+    assert {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(df).collect()} == {r[0]: r[2] for r in brute_passages(docs)}
