@@ -31,8 +31,6 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Intervals that the values of a statistic are cut into.
 INTERVALS = 32
-MAX_RULES = 8
-MAX_CONDITIONS = 3
 #: Share of low quality that a rule needs among the documents that it was not grown on.
 PRECISION = 0.8
 #: Documents that a rule covers at least.
@@ -148,12 +146,12 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[list[Condition
     columns = {m: F.col(m) for m in measures()}
     rules: list[list[Condition]] = []
     failed: set[tuple[str, bool]] = set()  # beginnings that led to no rule over the present rows
-    while len(rules) < MAX_RULES:
+    while True:  # every rule takes rows away, and every failure a beginning
         rule: list[Condition] = []
-        while len(rule) < MAX_CONDITIONS and (found := _next_condition(rows.where("grow").where(_all(rule, columns)), set() if rule else failed)):
+        while found := _next_condition(rows.where("grow").where(_all(rule, columns)), set() if rule else failed):
             rule.append(found)
         if not rule:
-            break
+            return rules
         prefixes = [_all(rule[:i + 1], columns) for i in range(len(rule))]
         tried = rows.where("NOT grow").agg(*(F.count_if(p & F.col("low")) for p in prefixes), *(F.count_if(p) for p in prefixes)).first()
         # Among many beginnings one may look good by chance, so that a later one has to prove itself on more documents.
@@ -166,7 +164,6 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[list[Condition
         rules.append(rule[:size])
         rows = rows.where(~_all(rule[:size], columns))
         failed.clear()
-    return rules
 
 
 def verdict(rules: list[list[Condition]]) -> Column:
