@@ -54,7 +54,8 @@ STATES = frozenset("no not has with without open closed enabled disabled".split(
 MAJORITY = 0.6
 #: What a letter counts in the vote for each container around it that is named like an aside.
 DOUBT = 1 / 8
-#: Share of a host's pages that a container of recurring text is on at least, which bounds their number for each host.
+#: Share of a host's pages from which on a container of recurring text is listed once for the host, which bounds that
+#: list. Rarer ones are listed for each page that has them.
 COMMON = 0.01
 
 
@@ -232,14 +233,13 @@ def text_at(pages: pa.Array, places: pa.Array, recurring: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def _recurring_places(pages: DataFrame, places: DataFrame) -> DataFrame:
+def _recurring_places(beside: DataFrame) -> DataFrame:
     """The containers of each host, beside its articles, most of whose text is also found beside other articles."""
-    beside = pages.join(places, "host").select("host", "pages", F.explode(text_beside("html", "places")).alias("b"))
     texts = beside.groupBy("host", "b.place", "b.text").agg(
         F.first("pages").alias("pages"), F.count("*").alias("n"), F.sum("b.size").alias("size"), (F.min("b.article") != F.max("b.article")).alias("again"))
     return texts.groupBy("host", "place").agg(
         F.first("pages").alias("pages"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum(F.when(F.col("again"), F.col("size")).otherwise(0)).alias("again"),
-    ).where((2 * F.col("again") > F.col("size")) & (F.col("n") >= COMMON * F.col("pages"))).groupBy("host").agg(F.collect_list("place").alias("recurring"))
+    ).where(2 * F.col("again") > F.col("size")).select("host", "place", (F.col("n") >= COMMON * F.col("pages")).alias("common"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -255,9 +255,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ranked = F.transform(F.sort_array(F.collect_list(rank), asc=False), lambda x: x["place"])
     # Written first, so that Spark knows the size and sends the places to the pages if they are few.
     places = save_table(votes.groupBy("host").agg(ranked.alias("places"), F.sum("count").alias("pages")), "host-places")
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
-    found = save_table(places.join(_recurring_places(rows, places), "host", "left").select("host", "places", "recurring"), "host-articles")
-    return rows.join(found, "host", "left").select("page_id", "url", text_at("html", "places", "recurring").alias("text"))
+    name = ["source", "content"]  # pages that agree in both are copies
+    rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url").alias("source"), F.xxhash64("html").alias("content"))
+    beside = save_table(rows.join(places, "host").select("host", "pages", *name, F.explode(text_beside("html", "places")).alias("b")), "text-beside")
+    recurring = save_table(_recurring_places(beside), "recurring-places")
+    of_host = recurring.where("common").groupBy("host").agg(F.collect_list("place").alias("recurring"))
+    of_page = save_table(
+        beside.select("host", "b.place", *name).join(recurring.where("NOT common"), ["host", "place"]).groupBy(*name).agg(F.collect_set("place").alias("rare")), "rare-places")
+    found = save_table(places.join(of_host, "host", "left").select("host", "places", "recurring"), "host-articles")
+    left_out = F.concat(*(F.coalesce(c, F.array().cast("array<string>")) for c in ("recurring", "rare")))
+    return rows.join(found, "host", "left").join(of_page, name, "left").select("page_id", "url", text_at("html", "places", left_out).alias("text"))
 
 
 def main_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,16 @@ def test_all_parts_of_an_article(spark):
     assert got["prose"] == long.replace("%d", "1").strip() + "\nOne more" and got["list"].startswith("Things\nItem 0")
 
 
+def test_recurring_text_on_few_pages_of_a_large_host(spark):
+    # Pages made up for the test: two of 300 share a box whose name tells nothing, one has a box of its own.
+    boxes = {7: "<div class='x'>Prices from the fair</div>", 8: "<div class='x'>Prices from the fair</div>", 9: "<div class='y'>Only here</div>"}
+    rows = [(i if i != 8 else None, "https://big.example", f"<body><div class='text'><p>{f'Long text {i}. ' * 20}</p></div>{boxes.get(i, '')}</body>") for i in range(300)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert len(got) == 300
+    for i in range(300):
+        assert got[i if i != 8 else None] == f"Long text {i}. ".strip() + f" Long text {i}." * 19 + ("\nOnly here" if i == 9 else "")
+
+
 def test_self_closing_drawings_and_page_wide_forms():
     # Pages made up for the test.
     def text(page):
