@@ -38,3 +38,14 @@ def test_lattice_and_single_words_agree(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert codec.encode_documents(docs).where(F.size("piece_ids") > 0).count() == 0
+
+
+def test_rare_words_take_the_lattice_too(spark, monkeypatch):
+    monkeypatch.setattr(codec, "COMMON_WORDS", 3)
+    given, cut_words = [], codec.cut_words
+    monkeypatch.setattr(codec, "cut_words", lambda words, pieces: given.append(words) or cut_words(words, pieces))
+    model = sentencepiece.SentencePieceProcessor(model_file=codec.default_model())
+    texts = [f"these words number{chr(97 + i)} occurring once{chr(98 + i)}" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.piece_ids for r in codec.encode_documents(docs).collect()} == {i: model.encode(t) for i, t in enumerate(texts)}
+    assert {r.word for words in given for r in words.collect()} == {w for t in texts for w in codec.words_of(t)}
