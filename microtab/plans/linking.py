@@ -353,17 +353,20 @@ TAIL_ROWS_SQL = "WITH " + LINKED_CTE + "\nSELECT CAST(row_number() OVER (ORDER B
 
 
 def household_size_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Distribution of persons per linked unit in each borough (no cleaning)."""
+    """Distribution of persons per linked unit in each borough (no cleaning).
+
+    The three tables are stacked and grouped by unit once. Joining them would
+    keep a table of units in memory for each side.
+    """
     s = HousingSurvey(spark, folder)
-    occupied_keys = s.occupied.select("CONTROL").distinct()
+    none = F.lit(None).cast("bigint")
+    rows = (s.allunits.select("CONTROL", F.col("BORO").cast("bigint").alias("BORO"), F.lit(False).alias("occupied"), F.lit(0).alias("persons"))
+            .unionByName(s.occupied.select("CONTROL", none.alias("BORO"), F.lit(True).alias("occupied"), F.lit(0).alias("persons")))
+            .unionByName(s.person.select("CONTROL", none.alias("BORO"), F.lit(False).alias("occupied"), F.lit(1).alias("persons"))))
     # Copies of a frame record are identical, so any one gives the borough.
-    frame = s.allunits.groupBy("CONTROL").agg(F.max("BORO").alias("BORO"))
-    persons = s.person.groupBy("CONTROL").agg(F.count(F.lit(1)).alias("persons"))
-    units = (frame.join(occupied_keys, "CONTROL", "left_semi")
-             .join(persons, "CONTROL", "left")
-             .select(decode("BORO", BOROUGH_LABELS).alias("BORO"),
-                     F.coalesce(F.col("persons"), F.lit(0)).cast("bigint").alias("persons")))
-    return (units.where(F.col("BORO").isNotNull())
+    units = rows.where("CONTROL IS NOT NULL").groupBy("CONTROL").agg(
+        F.max("BORO").alias("BORO"), F.max("occupied").alias("occupied"), F.sum("persons").alias("persons"))
+    return (units.where("occupied").select(decode("BORO", BOROUGH_LABELS).alias("BORO"), "persons").where(F.col("BORO").isNotNull())
             .groupBy("BORO", "persons").agg(F.count(F.lit(1)).alias("units")))
 
 

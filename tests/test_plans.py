@@ -83,3 +83,7 @@ def test_city_mean_without_rows(spark, tmp_path):
         spark.read.parquet(f"{small()}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     (row,) = area_stats.means_rollup_area(spark, str(tmp_path)).collect()
     assert row.level == "ALL" and set(row[1:]) == {None}
+
+
+def test_household_sizes_group_the_units_without_joins(spark, small_dir):
+    assert "Join" not in plan_text(linking.household_size_by_area(spark, small_dir))
