@@ -103,3 +103,12 @@ def test_nobody_stands_out_in_the_public_file(spark, medium_dir):
     assert shown.agg(F.min("units")).first()[0] >= publishing.LEAST_UNITS
     assert 0 < clean.count() - rows.count() < 30 or rows.count() == clean.count()
     assert public_rows(clean.limit(0)).count() == 0
+
+
+def test_units_are_joined_once_and_stored_before_they_are_ranked(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(publishing, "with_rank", lambda df, *by: stored.append(bool(df.inputFiles())) or with_rank(df, *by))
+    occupied = spark.createDataFrame([(i, *[None if i % 3 == 0 else 5] * len(ANSWERS)) for i in range(30)], ", ".join(f"{c} long" for c in ("CONTROL", *ANSWERS)))
+    allunits = spark.createDataFrame([(i, 1) for i in range(30)], "CONTROL long, BORO long")
+    assert complete_answers(occupied, allunits).where("filled > 0").count() == 10
+    assert stored and all(stored)
