@@ -112,3 +112,10 @@ def test_units_are_joined_once_and_stored_before_they_are_ranked(spark, monkeypa
     allunits = spark.createDataFrame([(i, 1) for i in range(30)], "CONTROL long, BORO long")
     assert complete_answers(occupied, allunits).where("filled > 0").count() == 10
     assert stored and all(stored)
+
+
+def test_clean_rows_are_stored_before_their_levels_are_found(spark, medium_dir, monkeypatch):
+    stored, levels = [], publishing.disclosure_levels
+    monkeypatch.setattr(publishing, "disclosure_levels", lambda rows, least: stored.extend(rows.inputFiles()) or levels(rows, least))
+    public_rows(HousingSurvey(spark, medium_dir).clean)
+    assert stored and not any(medium_dir in file for file in stored)
