@@ -49,3 +49,17 @@ def test_rare_words_take_the_lattice_too(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.piece_ids for r in codec.encode_documents(docs).collect()} == {i: model.encode(t) for i, t in enumerate(texts)}
     assert {r.word for words in given for r in words.collect()} == {w for t in texts for w in codec.words_of(t)}
+
+
+def test_words_of_all_documents_are_cut_once(spark, monkeypatch):
+    monkeypatch.setattr(codec, "COMMON_WORDS", 3)
+    monkeypatch.setattr(codec, "GROUP_CHARS", 40)
+    given, cut_words = [], codec.cut_words
+    monkeypatch.setattr(codec, "cut_words", lambda words, pieces: given.append(words) or cut_words(words, pieces))
+    model = sentencepiece.SentencePieceProcessor(model_file=codec.default_model())
+    texts = [f"theatre {chr(97 + i)}theme \u4f60\u597d\u0001x again\n again" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.piece_ids for r in codec.encode_documents(docs).collect()} == {i: model.encode(t) for i, t in enumerate(texts)}
+    rare = {r.word: r.groups for r in given[-1].collect()}
+    assert given[-1].count() == len(rare)
+    assert any(len(groups) > 1 for groups in rare.values()) and all(len(set(groups)) == len(groups) for groups in rare.values())
