@@ -229,12 +229,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     strays = _best_shared(open_rows.where("component <> largest"), "stray-hubs", "component")
     second = open_rows.alias("own").join(strays.alias("best"), F.col("own.key") == F.col("best.key"))
     second = second.where(F.col("own.component") != F.col("hub.component")).where(_may_link("own", "hub"))
-    links = links.unionAll(save_table(_confirmed(second.select(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).distinct(), sets), "stray-links"))
-    groups = connected_components(links)
+    links = save_table(_confirmed(second.select(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).distinct(), sets), "stray-links")
+    groups = connected_components(groups.toDF("a", "b").unionAll(links))
 
     more = save_table(_confirmed(_open_pairs(_unsettled(buckets, groups), classes, sets), sets), "other-links")
     if not more.isEmpty():
-        groups = connected_components(links.unionAll(more))
+        groups = connected_components(groups.toDF("a", "b").unionAll(more))
     placed = save_table(classes.join(groups, "node", "left").select(*same_set, "doc_id", "text_hash", F.coalesce("component", "node").alias("component")), "placed-classes")
     firsts = save_table(placed.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")), "first-texts")
     of_class = placed.join(firsts, "component").select(*same_set, "first")

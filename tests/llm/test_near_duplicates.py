@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from microtab.llm import components
 from microtab.llm import near_duplicates as near
 from microtab.llm.components import connected_components
 
@@ -108,3 +109,31 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200) if i != 120] + [(500, 500), (7, 8)], "a int, b int")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {i: 0 if i <= 120 else 121 for i in range(201)}
+
+
+def test_components_take_no_round_after_the_last(spark, monkeypatch):
+    stored, save_table = [], components.save_table
+    monkeypatch.setattr(components, "save_table", lambda df, name: stored.append(name) or save_table(df, name))
+    stars = spark.createDataFrame([(1, 5), (1, 6), (7, 2), (8, 2)], "a long, b long")
+    found = {tuple(r) for r in components.connected_components(stars).collect()}
+    assert found == {(1, 1), (5, 1), (6, 1), (2, 2), (7, 2), (8, 2)}
+    assert stored.count("small-stars") == 1
+
+
+def test_components_of_random_links_and_of_components_with_more_links(spark):
+    pick = random.Random(5)
+    links = [(pick.randrange(300), pick.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
+    more = [(pick.randrange(300), pick.randrange(300)) for _ in range(30)] + [(3, 430)]
+
+    def smallest(links):
+        found = {x: x for link in links if link[0] != link[1] for x in link}
+        while any(found[a] != found[b] for a, b in links if a != b):
+            for a, b in links:
+                if a != b:
+                    found[a] = found[b] = min(found[a], found[b])
+        return found
+
+    first = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, first.collect())) == sorted(smallest(links).items())
+    both = components.connected_components(first.toDF("a", "b").unionAll(spark.createDataFrame(more, "a long, b long")))
+    assert sorted(map(tuple, both.collect())) == sorted(smallest(links + more).items())

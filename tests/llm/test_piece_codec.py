@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+from array import array
 
 import pytest
 import sentencepiece
@@ -63,3 +65,23 @@ def test_words_of_all_documents_are_cut_once(spark, monkeypatch):
     rare = {r.word: r.groups for r in given[-1].collect()}
     assert given[-1].count() == len(rare)
     assert any(len(groups) > 1 for groups in rare.values()) and all(len(set(groups)) == len(groups) for groups in rare.values())
+
+
+def test_common_words_are_no_python_objects_on_the_driver(spark):
+    pieces = codec.read_pieces(codec.default_model())
+    spelled = F.translate(F.hex(F.xxhash64("id")), "0123456789", "ghijklmnop")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lower(spelled).alias("text"))
+
+    def held(docs):
+        tracemalloc.start()
+        common = codec.common_words(docs, pieces)
+        size = tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+        return size, common
+
+    codec.common_words(docs.limit(10), pieces)
+    few, _ = held(docs.limit(10))
+    many, common = held(docs)
+    assert many - few < 20_000 * 120  # text and ids take some 65 bytes a word in a table, and 230 as Python objects
+    assert len(common.ids) == 20_000
+    assert all(ids == array("i", codec.merge_word(word, pieces)).tobytes() for word, ids in list(common.ids.items())[:200])
