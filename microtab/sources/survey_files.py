stream_arrival_counts: read the lines twice instead of caching them and reading results back

Symptom: Counting arrivals read three times as many rows as were delivered, and cached the text of the whole batch in the executors.
Evidence: Over 1.89 million lines stream_arrival_counts read 6,015,709 rows. Filling the cache took 6 of 66 CPU seconds, and four more passes over it found headers and first lines. All unit rows were typed and written only to be counted.
Fix: One pass finds each delivery's header, first line and number of data lines. Valid lines are the data lines less the rejected ones, so counting reads only the quarantine again. Rows of tables that a run does not keep are no longer written, and the batch is not cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 444 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 0.43 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 539 -> 304 MB; at 6 GB of input CPU 1975 -> 1309 s, shuffle 0.05 -> 0.05 GB, spill 3.49 -> 0.00 GB, read 19.53 -> 2.58 GB, longest task 71 -> 50 s, peak JVM execution memory of a task 688 -> 822 MB; with hot keys, at 1 GB of input CPU 527 -> 352 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 0.45 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 438 -> 304 MB.

@@ -101,9 +101,14 @@ def deliveries(lines: DataFrame) -> DataFrame:
     return per_delivery.withColumn("delivery_rank", rank)
 
 
+def is_data_line() -> Column:
+    """Whether a line is one of data: not the header and not empty."""
+    return (F.col("line_no") > 1) & (F.col("line") != "")
+
+
 def data_lines(lines: DataFrame, delivery_table: DataFrame) -> DataFrame:
     """Non-empty data lines (line_no > 1) with their delivery's header and rank."""
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = lines.where(is_data_line())
     return data.join(delivery_table.select("file_name", "received_at", "header", "delivery_rank"),
                      ["file_name", "received_at"], "left")
 

@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from microtab.functions.codebooks import ALLUNITS_COLUMNS, LINKED_COLUMNS, OCCUPIED_COLUMNS, PERSON_COLUMNS
 from microtab.operators.upsert import latest_per_key
+from microtab.session import keep_small
 from microtab.sources import survey_files as sf
 from microtab.sources.table_store import StoreRun, TableStore
 
@@ -71,11 +72,24 @@ def combine_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("kind", "week").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
 
 
-def arrival_counts(records: DataFrame) -> DataFrame:
-    """Valid lines and late lines per ``kind, week``."""
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """What ``lines`` hold of each delivery, in one pass: the smallest line id, the number of data lines and the header.
+
+    The header line is a row of its own. It is part of the key, as an aggregate of text would sort the lines.
+    """
+    header = F.when(F.col("line_no") == 1, F.col("line")).alias("header")
+    return lines.groupBy("file_name", "received_at", header).agg(F.min("line_id").alias("first_line_id"), F.count_if(sf.is_data_line()).alias("lines"))
+
+
+def arrival_counts(files: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Valid lines and late lines per ``kind, week``: the data lines of ``files`` without the ``rejected`` ones."""
+    counted = files.select("file_name", "received_at", "lines").unionByName(rejected.select("file_name", "received_at", F.lit(-1).alias("lines")))
+    known = counted.select(sf.file_kind(F.col("file_name")).alias("kind"), sf.collection_week(F.col("file_name")).alias("week"), "received_at", "lines")
     end = F.timestamp_seconds(F.lit(WEEK_ZERO) + F.col("week") * F.lit(7 * 86400))
     late = F.col("received_at") >= end + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-    return records.groupBy("kind", "week").agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(late, True)).alias("late_lines"))
+    counts = known.where(F.col("kind").isin(*sf.KIND_COLUMNS)).groupBy("kind", "week").agg(
+        F.sum("lines").alias("lines"), F.sum(F.when(late, F.col("lines")).otherwise(0)).alias("late_lines"))
+    return counts.where("lines > 0")
 
 
 def typed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -112,16 +126,17 @@ class SurveyStore(TableStore):
         are the merged tables to keep; persons and quarantine are always kept.
         """
         change = self.begin(run)
-        fresh = lines.groupBy("file_name", "received_at").agg(F.min("line_id").alias("first_line_id"))
-        headers = lines.where("line_no = 1").select("file_name", "received_at", F.col("line_id").alias("first_line_id"), F.col("line").alias("header"))
-        files = fresh.withColumn("header", F.lit(None).cast("string")).unionByName(headers).withColumn("delivery_rank", F.lit(0))
-        stored = change.split(typed_lines(lines, change.merge("deliveries", files, "file_name", combine_deliveries)), "place", ("person", "quarantine"))
+        files = keep_small(delivered_files(lines))
+        deliveries = change.merge("deliveries", files.withColumn("delivery_rank", F.lit(0)), "file_name", combine_deliveries)
+        typed = typed_lines(lines, deliveries).where(F.col("place").isin("person", "quarantine", *tables))
+        stored = change.split(typed, "place", ("person", "quarantine"))
         for table in ("occupied", "allunits"):
             if table in tables:
                 records = stored.where(F.col("place") == table).withColumn("versions", F.lit(1).cast("long"))
                 change.merge(table, records, "CONTROL", combine_records)
         if "arrivals" in tables:
-            counts = arrival_counts(stored.where("place <> 'quarantine'"))
+            first = deliveries.where("delivery_rank = 1").select("file_name", "received_at")
+            counts = arrival_counts(files.join(first, ["file_name", "received_at"], "left_semi"), stored.where("place = 'quarantine'"))
             change.replace("arrivals", combine_arrivals(change.read("arrivals").unionByName(counts)))
         return change
 

@@ -92,9 +92,9 @@ class StoreRun:
         """
         rows.write.partitionBy(by).parquet(f"{self.store.folder}/{self.place}/rows")
         stored = self.store.spark.read.schema(rows.schema).parquet(f"{self.store.folder}/{self.place}/rows")
-        for row in stored.select(by).distinct().collect():
-            if row[0] in tables:
-                self._put(row[0], self.run, f"{self.place}/rows/{by}={row[0]}")
+        for table in tables:
+            if stored.where(F.col(by) == table).select(by).take(1):
+                self._put(table, self.run, f"{self.place}/rows/{by}={table}")
         return stored
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

@@ -65,16 +65,13 @@ class SurveyStream:
         """Merge one batch of lines into the tables as run ``batch_id``, unless that is stored."""
         if batch_id in self.committed_versions():
             return
-        batch = batch.persist()
-        try:
-            change = self.store.apply(batch, batch_id, self.outputs)
-            if "profiles" in self.outputs:
-                survey = HousingSurvey.from_frames(change.read("occupied").select(*OCCUPIED_COLUMNS), change.read("allunits").select(*ALLUNITS_COLUMNS),
-                                                   change.read("person").select(*PERSON_COLUMNS))
-                change.replace("profiles", borough_profiles(survey))
-            change.commit()
-        finally:
-            batch.unpersist()
+        # The batch is read twice from its files, once for few columns; caching all its text would cost more.
+        change = self.store.apply(batch, batch_id, self.outputs)
+        if "profiles" in self.outputs:
+            survey = HousingSurvey.from_frames(change.read("occupied").select(*OCCUPIED_COLUMNS), change.read("allunits").select(*ALLUNITS_COLUMNS),
+                                               change.read("person").select(*PERSON_COLUMNS))
+            change.replace("profiles", borough_profiles(survey))
+        change.commit()
 
     # Running -----------------------------------------------------------------
 

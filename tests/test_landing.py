@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from microtab.plans import ingest
-from microtab.sources.survey_store import SurveyStore
+from microtab.sources.survey_store import SurveyStore, delivered_files
 from microtab.sources.table_store import StoreRun, TableStore
+from microtab.streaming.survey_stream import SURVEY_LINE_SCHEMA
 from oracle import assert_same_rows
 
 TABLES = ("deliveries", "occupied", "allunits", "person", "quarantine", "arrivals", "progress")
@@ -68,3 +70,35 @@ def test_empty_landing(spark, lines, tmp_path):
     store.land(lines.limit(0))
     assert store.runs() == [0] and all(store.read(t).count() == 0 for t in TABLES)
     assert {tuple(r)[1:] for r in ingest.landing_summary(store).collect()} == {(0, 0, 0, 0, 0)}
+
+
+def test_arrivals_of_odd_lines(spark, tmp_path):
+    """Made-up deliveries: rejected, empty, repeated and null lines, a file cut between two runs and one delivered twice."""
+    day, late = datetime(2023, 1, 3), datetime(2023, 3, 1)
+    files = [
+        ("occupied_w1_a.csv", day, ["CONTROL,GRENT", "1,2", "x,2", "", "1,2", None, '"3","1,000"']),
+        ("occupied_w2_b.csv", day, ["CONTROL,GRENT", "x,2", "1"]),
+        ("other_w1_c.csv", day, ["CONTROL", "1"]),
+        ("allunits_x.csv", day, ["CONTROL,BORO", "1,2"]),
+        ("allunits_w1_d.csv", None, ["CONTROL,BORO", "1,2"]),
+        ("person_w1_e.csv", late, ["CONTROL,AGE_REC_P", "1,2", "2,3", "3,x"]),
+        ("occupied_w1_a.csv", late, ["CONTROL,GRENT", "1,2"]),
+    ]
+    rows = [(name, number, line, at) for name, at, lines in files for number, line in enumerate(lines, start=1)]
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    rows.append(rows[1])
+    store = SurveyStore(spark, str(tmp_path))
+    cut = next(i for i, name, number, *_ in rows if name.startswith("person") and number == 3)
+    for part in ([r for r in rows if r[0] < cut], [r for r in rows if r[0] >= cut]):
+        store.apply(spark.createDataFrame(part, SURVEY_LINE_SCHEMA), tables=("arrivals",)).commit()
+    assert {tuple(r) for r in store.read("arrivals").collect()} == {("occupied", 1, 4, 0), ("allunits", None, 1, 0), ("person", 1, 2, 2)}
+
+
+def test_only_rows_of_kept_tables_are_written(spark, lines, tmp_path):
+    SurveyStore(spark, str(tmp_path)).land(lines, ("arrivals",))
+    assert {path.name for path in tmp_path.glob("data/*/rows/place=*")} == {"place=person", "place=quarantine"}
+
+
+def test_delivered_files_take_one_scan(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert delivered_files(ingest.survey_lines(spark, folder))._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
