stream_occupied_upsert: merge first rows without looking up their keys beforehand

Symptom: A merge read the keys of all new rows before it read the rows themselves, even when nothing was stored that they could replace.
Evidence: Over 1.89 million lines stream_occupied_upsert read its 411,806 occupied rows twice, once only to find their buckets.
Fix: Buckets are looked up beforehand only if the table has stored rows. The files written tell which buckets are new.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 627 -> 476 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 0.58 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 539 -> 405 MB; at 6 GB of input CPU 2285 -> 1813 s, shuffle 3.08 -> 3.09 GB, spill 3.49 -> 2.49 GB, read 20.58 -> 3.50 GB, longest task 77 -> 63 s, peak JVM execution memory of a task 688 -> 856 MB; with hot keys, at 1 GB of input CPU 676 -> 486 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 0.55 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 438 -> 371 MB.

@@ -13,6 +13,7 @@ the folder's owner clears them.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
@@ -108,19 +109,20 @@ class StoreRun:
         """Merge ``updates`` into a keyed table and return the buckets that this rewrote.
 
         ``combine`` makes the new rows of a key from its old ones and the updates.
-        Both have the table's columns.
+        Both have the table's columns. The keys of the updates are looked up first
+        only if there are stored rows to merge them with.
         """
         bucket: Column = F.pmod(F.xxhash64(key), F.lit(self.store.buckets))
-        touched = [row[0] for row in updates.select(bucket).distinct().collect()]
-        if not touched:
-            return self.store.read_parts(table, [])
+        touched = [row[0] for row in updates.select(bucket).distinct().collect()] if self.parts[table] else []
         old = self.store.read_parts(table, [self.parts[table][b] for b in touched if b in self.parts[table]])
         merged = combine(old.unionByName(updates.select(old.columns))).select(old.columns)
         path = f"{self.place}/{table}"
         merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.store.folder}/{path}")
-        for b in touched:
+        files = self.store.spark.read.schema(merged.schema).parquet(f"{self.store.folder}/{path}").inputFiles()
+        written = {int(re.findall(r"/bucket=(\d+)/", file)[-1]) for file in files}
+        for b in written:
             self._put(table, b, f"{path}/bucket={b}")
-        return self.store.read_parts(table, [self.parts[table][b] for b in touched])
+        return self.store.read_parts(table, [self.parts[table][b] for b in written])
 
     def commit(self) -> None:
         """Make the run's changes the tables' current state, all at once."""

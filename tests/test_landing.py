@@ -64,6 +64,19 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert dict(map(tuple, store.read("sums").collect())) == {k: 1 + (k == 3) for k in range(100)}
 
 
+def test_first_merge_computes_its_updates_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def key(k):
+        computed.add(1)
+        return k
+
+    run = TableStore(spark, str(tmp_path), {"keys": "k long"}, buckets=8).begin()
+    merged = run.merge("keys", spark.range(100).select(key("id").alias("k")), "k", lambda rows: rows.distinct())
+    assert computed.value == 100 and {row.k for row in merged.collect()} == set(range(100))
+
+
 def test_empty_landing(spark, lines, tmp_path):
     store = SurveyStore(spark, str(tmp_path))
     assert store.runs() == [] and store.read("occupied").count() == 0
