stream_occupied_upsert: look up the key column once for each line

Symptom: Most of the time of landing survey lines goes into checking them.
Evidence: In samples of the running tasks, 80 of 304 were in array_position, which searched the header for the key up to three times a line.
Fix: The position is found once, in generated code, together with the header's names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 627 -> 476 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 0.58 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 539 -> 405 MB; at 6 GB of input CPU 2285 -> 1813 s, shuffle 3.08 -> 3.09 GB, spill 3.49 -> 2.49 GB, read 20.58 -> 3.50 GB, longest task 77 -> 63 s, peak JVM execution memory of a task 688 -> 856 MB; with hot keys, at 1 GB of input CPU 676 -> 486 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 0.55 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 438 -> 371 MB.

@@ -117,8 +117,7 @@ def parse_lines(data: DataFrame, key: str = "CONTROL") -> DataFrame:
     """Add ``fields``, ``names``, ``valid`` and ``reason`` to data lines with headers."""
     fields = split_fields(F.col("line"))
     names = F.split(F.col("header"), ",", -1)
-    key_pos = F.array_position(F.col("__names"), F.lit(key))
-    key_field = F.when(key_pos > 0, F.try_element_at(F.col("__fields"), key_pos.cast("int")))
+    key_field = F.get("__fields", F.col("__key") - 1)
     count_ok = F.col("header").isNotNull() & (F.size("__fields") == F.size("__names"))
     key_ok = key_field.isNotNull() & ~is_missing(key_field)
     values_ok = F.forall("__fields", lambda f: is_missing(f) | integer_text(f).rlike(INTEGER_PATTERN))
@@ -126,7 +125,8 @@ def parse_lines(data: DataFrame, key: str = "CONTROL") -> DataFrame:
               .when(~key_ok, F.lit(REASONS[1]))
               .when(~values_ok, F.lit(REASONS[2])))
     # A generated column is computed once for each line; a projected one would be copied into every filter that needs it.
-    split = data.select("*", names.alias("__names"), F.explode(F.array(fields)).alias("__fields"))
+    split = data.select("*", names.alias("__names"), F.array_position(names, F.lit(key)).cast("int").alias("__key"),
+                        F.explode(F.array(fields)).alias("__fields"))
     return (split.select("*", F.explode(F.array(reason)).alias("reason"))
             .withColumn("valid", F.col("reason").isNull()))
 

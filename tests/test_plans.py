@@ -78,6 +78,10 @@ def test_each_line_is_split_once(spark):
         assert plan_text(query(spark, small())).count("regexp_extract_all") == 1
 
 
+def test_key_is_looked_up_once_for_each_line(spark):
+    assert plan_text(ingest.quarantine_bad_lines(spark, small())).count(", CONTROL)") == 1
+
+
 def test_city_mean_without_rows(spark, tmp_path):
     for name in ("occupied", "allunits", "person"):
         spark.read.parquet(f"{small()}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
